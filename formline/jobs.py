@@ -39,3 +39,242 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home side's recent form minus its opponent's, per home match."""
     return feat.form_differences(_log(spark, data_dir), _aliases(spark, data_dir))
+
+
+# ---------------------------------------------------------------- match log views
+
+
+def _current_clubs(spark, data_dir):
+    return feat.current_club_rows(_log(spark, data_dir), _aliases(spark, data_dir))
+
+
+def team_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's mean over its previous five matches of the season, for eight measures."""
+    from formline.functions.calendar import parse_date
+    from formline.sources.schemas import MEASURES
+
+    form = feat.team_form(_log(spark, data_dir), _aliases(spark, data_dir))
+    return form.select("league", "season", "team", parse_date("date").alias("date"), *[f"{m}_form" for m in MEASURES])
+
+
+def unbeaten_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of each club's unbeaten run ending just before each match of the season."""
+    from formline.functions.calendar import parse_date
+    from formline.operators.windows import unbeaten_streak
+
+    cur = _current_clubs(spark, data_dir)
+    return unbeaten_streak(cur).select("league", "season", "team", parse_date("date").alias("date"), "streak")
+
+
+def _all_clubs(spark, data_dir):
+    from formline.operators.names import normalize_names
+
+    log = _log(spark, data_dir).select("league", "season", "team")
+    return normalize_names(log, _aliases(spark, data_dir), "team").distinct()
+
+
+def season_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's alphabetical (binary order) position in its league-season."""
+    from formline.operators.windows import season_rank
+
+    return season_rank(_all_clubs(spark, data_dir)).select("league", "season", "team", "rank")
+
+
+def last_season_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's rank last season, -1 when promoted, supplied ranks in a league's first season."""
+    from formline.operators.ranks import earliest_season, last_season_ranks as lsr
+
+    firsts = earliest_season(_log(spark, data_dir))
+    out = lsr(_all_clubs(spark, data_dir), firsts, _priors(spark, data_dir))
+    return out.select("league", "season", "team", "last_rank")
+
+
+def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer codes of venue and opponent values in sorted order; missing is -1."""
+    from formline.operators.codes import category_codes as cc
+
+    return cc(_log(spark, data_dir), ["venue", "opponent"])
+
+
+def earliest_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First season of each league in the log."""
+    from formline.operators.ranks import earliest_season
+
+    return earliest_season(_log(spark, data_dir)).select("league", F.col("first_season").cast("int"))
+
+
+def first_match_per_team_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's first current match row of each season."""
+    from formline.operators.current import current_rows
+    from formline.operators.windows import first_per_key
+
+    cur = current_rows(_log(spark, data_dir))
+    first = first_per_key(cur, ["league", "season", "team"], "date")
+    return first.select("league", "season", "team", "date", "opponent", "venue", "result")
+
+
+def normalize_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long club spellings of the log mapped to the short ones used for opponents."""
+    from formline.operators.names import normalize_names
+
+    teams = _log(spark, data_dir).select("league", "team").distinct()
+    return normalize_names(teams, _aliases(spark, data_dir), "team", "club").select("league", "team", "club")
+
+
+def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names seen only as (aliased) team or only as opponent, per league."""
+    from formline.operators.names import unmatched_names as un
+
+    return un(_log(spark, data_dir), _aliases(spark, data_dir)).select("league", "name", "side")
+
+
+def round_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows and played rows per round, to spot incomplete rounds."""
+    from formline.operators.codes import round_completeness as rc
+    from formline.operators.current import current_rows
+
+    return rc(current_rows(_log(spark, data_dir)))
+
+
+def parse_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round number, date, kick-off hour and weekday code of each current row."""
+    from formline.plans.logbook import parse_calendar as pc
+
+    return pc(_log(spark, data_dir))
+
+
+def order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows numbered in team, season and date order."""
+    from formline.plans.logbook import order_matches as om
+
+    return om(_log(spark, data_dir))
+
+
+def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scrapes replaced by later ones, and current rows stored more than once."""
+    from formline.operators.current import superseded_rows as sr
+
+    return sr(_log(spark, data_dir))
+
+
+def mirror_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose other side is missing or disagrees on goals or expected goals."""
+    from formline.operators.pairing import mirror_problems
+
+    cur = _current_clubs(spark, data_dir).withColumnRenamed("team", "club").withColumnRenamed("raw_team", "team")
+    return mirror_problems(cur)
+
+
+def team_form_snapshot(spark: SparkSession, data_dir: str, season: int = 2025) -> DataFrame:
+    """Current-season form table with each club's unbeaten run and next fixture."""
+    from formline.plans.logbook import team_form_snapshot as tfs
+
+    return tfs(_current_clubs(spark, data_dir), season)
+
+
+def load_match_log(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every log row, typed, with the first rule it breaks; breaking rows are also written apart."""
+    from formline.operators.quality import rule_violation
+    from formline.session import run_dir
+
+    checked = rule_violation(_log(spark, data_dir))
+    out = checked.select(
+        "league", "season", "team", "opponent", "match_date", "time", "comp", "round", "day", "venue", "result",
+        "gf", "ga", "xg", "xga", "poss", "sh", "sot", "dist", "match_report", "scraped_at", "reason",
+    )
+    target = quarantine_dir or run_dir(spark, "match_log_quarantine")
+    out.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(target)
+    return out
+
+
+def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles and median of expected goals, possession and shot distance per league-season."""
+    from formline.operators.approx import approx_quantiles, unpivot
+    from formline.operators.current import current_rows
+
+    cur = current_rows(_log(spark, data_dir))
+    long = unpivot(cur, ["league", "season"], ["xg", "poss", "dist"])
+    return approx_quantiles(long, ["league", "season", "measure"], [0.1, 0.5, 0.9], with_count=True)
+
+
+def approx_distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct clubs per league."""
+    from formline.operators.approx import approx_distinct
+    from formline.operators.names import normalize_names
+
+    clubs = normalize_names(_log(spark, data_dir).select("league", "team"), _aliases(spark, data_dir), "team")
+    return approx_distinct(clubs, ["league"], "team", out="n_clubs")
+
+
+def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate bin edges of the nine predictors every 5 percent."""
+    from formline.operators.approx import approx_quantiles, unpivot
+
+    long = unpivot(features_of(spark, data_dir), [], feat.PREDICTORS, name="predictor")
+    qs = [round(0.05 * i, 2) for i in range(1, 20)]
+    return approx_quantiles(long, ["predictor"], qs)
+
+
+# ---------------------------------------------------------------- stored predictions and searches
+
+
+def _scores(spark, data_dir):
+    return read_table(spark, data_dir, "match_scores")
+
+
+def accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of correct predictions per stored model."""
+    from formline.operators.metrics import accuracy
+
+    return accuracy(_scores(spark, data_dir))
+
+
+def precision_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision of the home-win prediction per stored model."""
+    from formline.operators.metrics import precision
+
+    return precision(_scores(spark, data_dir))
+
+
+def confusion_matrix_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual by predicted counts per stored model, zero cells included."""
+    from formline.operators.metrics import confusion_matrix
+
+    return confusion_matrix(_scores(spark, data_dir))
+
+
+def classification_report_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with averages, per stored model."""
+    from formline.operators.metrics import classification_report
+
+    return classification_report(_scores(spark, data_dir))
+
+
+def _leaderboard(spark, data_dir):
+    from formline.operators.search import cv_results
+
+    return cv_results(read_table(spark, data_dir, "search_folds"))
+
+
+def cv_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean train and validation accuracy and rank of each search candidate."""
+    return _leaderboard(spark, data_dir).select(
+        "run_id", "candidate", "family", "n_estimators", "max_depth", "n_folds",
+        "mean_train_score", "mean_test_score", "rank_test_score",
+    )
+
+
+def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best candidates of each search."""
+    from formline.operators.search import top_candidates as tc
+
+    return tc(_leaderboard(spark, data_dir)).select(
+        "run_id", "pos", "candidate", "n_estimators", "max_depth", "mean_train_score", "mean_test_score", "rank_test_score"
+    )
+
+
+def search_overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train minus validation accuracy of each candidate."""
+    from formline.operators.search import overfit_gap
+
+    return overfit_gap(_leaderboard(spark, data_dir)).select("run_id", "candidate", "max_depth", "min_samples_leaf", "gap")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from formline.sources.sql_fragments import CURRENT_CLUBS, CURRENT_ROWS
 
 MATCH_KEY = ("league", "season", "team", "date")
 
@@ -51,3 +52,49 @@ def superseded_rows(df: DataFrame, key=MATCH_KEY, order: str = "scraped_at") ->
         .filter(F.col("kind").isNotNull())
         .select(*key, order, "kind", "n")
     )
+
+SUPERSEDED_ROWS_SQL = """
+WITH c AS (
+    SELECT league, season, team, date, scraped_at, count(*) AS n FROM match_log GROUP BY ALL
+),
+m AS (SELECT *, max(scraped_at) OVER (PARTITION BY league, season, team, date) AS latest FROM c)
+SELECT league, season, team, date, scraped_at,
+    CASE WHEN scraped_at < latest THEN 'superseded' ELSE 'repeat' END AS kind, n
+FROM m WHERE scraped_at < latest OR n > 1
+"""
+
+FIRST_MATCH_PER_TEAM_SEASON_SQL = f"""
+WITH {CURRENT_ROWS}
+SELECT league, season, team, date, opponent, venue, result FROM (
+    SELECT *, row_number() OVER (PARTITION BY league, season, team ORDER BY date) AS r FROM current
+) WHERE r = 1
+"""
+
+ROUND_COMPLETENESS_SQL = f"""
+WITH {CURRENT_ROWS}
+SELECT league, season, try_cast(regexp_extract(round, '(\\d+)', 1) AS INTEGER) AS round_no,
+    count(*) AS n_rows, count(result) AS n_played
+FROM current WHERE round_no IS NOT NULL GROUP BY ALL
+"""
+
+PARSE_CALENDAR_SQL = f"""
+WITH {CURRENT_ROWS},
+p AS (
+    SELECT *, CASE WHEN regexp_matches(date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_cast(date AS DATE) END AS match_date
+    FROM current
+)
+SELECT league, season, team, date,
+    try_cast(regexp_extract(round, '(\\d+)', 1) AS INTEGER) AS round_no,
+    match_date,
+    try_cast(regexp_extract(time, '(\\d{{2}}):\\d{{2}}', 1) AS INTEGER) AS hour,
+    isodow(match_date) - 1 AS day_code
+FROM p
+"""
+
+ORDER_MATCHES_SQL = f"""
+WITH {CURRENT_ROWS}
+SELECT (row_number() OVER (ORDER BY team ASC NULLS LAST, season ASC NULLS LAST, date ASC NULLS LAST,
+                                  league ASC NULLS LAST) - 1) AS row_no,
+    league, season, team, date, opponent, venue, result
+FROM current
+"""

@@ -25,3 +25,18 @@ def unmatched_names(log: DataFrame, aliases: DataFrame) -> DataFrame:
     team_only = teams.join(opps, ["league", "name"], "left_anti").withColumn("side", F.lit("team_only"))
     opp_only = opps.join(teams, ["league", "name"], "left_anti").withColumn("side", F.lit("opponent_only"))
     return team_only.unionByName(opp_only)
+
+NORMALIZE_TEAM_NAMES_SQL = """
+SELECT DISTINCT m.league, m.team, coalesce(a.alias, m.team) AS club
+FROM match_log m LEFT JOIN team_aliases a ON m.team = a.name
+"""
+
+UNMATCHED_NAMES_SQL = """
+WITH t AS (
+    SELECT DISTINCT m.league, coalesce(a.alias, m.team) AS name FROM match_log m LEFT JOIN team_aliases a ON m.team = a.name
+),
+o AS (SELECT DISTINCT league, opponent AS name FROM match_log)
+SELECT league, name, 'team_only' AS side FROM (SELECT * FROM t EXCEPT SELECT * FROM o)
+UNION ALL
+SELECT league, name, 'opponent_only' FROM (SELECT * FROM o EXCEPT SELECT * FROM t)
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from formline.sources.sql_fragments import CURRENT_CLUBS, CURRENT_ROWS
 
 PARTNER_KEY = ("league", "season", "date")
 
@@ -11,7 +12,7 @@ PARTNER_KEY = ("league", "season", "date")
 def partner_side(df: DataFrame, cols, club: str = "team", prefix: str = "opp_", opponent: str = "opponent") -> DataFrame:
     """The columns a row lends to the row it partners: key, club, its opponent and ``cols`` renamed with ``prefix``."""
     return df.select(
-        *PARTNER_KEY,
+        *[F.col(k).alias(f"_pk_{k}") for k in PARTNER_KEY],
         F.col(club).alias("_partner"),
         F.col(opponent).alias("_partner_opp"),
         *[F.col(c).alias(prefix + c) for c in cols],
@@ -35,12 +36,10 @@ def attach_partner(
     a partner; a left join keeps them, and ``flag`` then names a boolean
     column that tells whether a partner was found.
     """
-    cond = [df[k] == partner[k] for k in PARTNER_KEY] + [df[opponent] == partner["_partner"]]
+    cond = [F.col(k) == F.col(f"_pk_{k}") for k in PARTNER_KEY] + [F.col(opponent) == F.col("_partner")]
     if mutual:
-        cond.append(df[club] == partner["_partner_opp"])
-    joined = df.join(partner, cond, how)
-    for k in PARTNER_KEY:
-        joined = joined.drop(partner[k])
+        cond.append(F.col(club) == F.col("_partner_opp"))
+    joined = df.join(partner, cond, how).drop(*[f"_pk_{k}" for k in PARTNER_KEY])
     if flag:
         joined = joined.withColumn(flag, F.col("_partner").isNotNull())
     return joined.drop("_partner", "_partner_opp")
@@ -54,7 +53,7 @@ def mirror_problems(cur: DataFrame) -> DataFrame:
     this club and whose club is this opponent.
     """
     mirror = cur.select(
-        *PARTNER_KEY,
+        *[F.col(k).alias(f"_pk_{k}") for k in PARTNER_KEY],
         F.col("club").alias("_m_club"),
         F.col("opponent").alias("_m_opp"),
         F.col("gf").alias("_m_gf"),
@@ -63,13 +62,11 @@ def mirror_problems(cur: DataFrame) -> DataFrame:
         F.col("xga").alias("_m_xga"),
         F.lit(True).alias("_m"),
     )
-    cond = [cur[k] == mirror[k] for k in PARTNER_KEY] + [
-        cur["club"] == mirror["_m_opp"],
-        cur["opponent"] == mirror["_m_club"],
+    cond = [F.col(k) == F.col(f"_pk_{k}") for k in PARTNER_KEY] + [
+        F.col("club") == F.col("_m_opp"),
+        F.col("opponent") == F.col("_m_club"),
     ]
     j = cur.join(mirror, cond, "left")
-    for k in PARTNER_KEY:
-        j = j.drop(mirror[k])
     score_bad = ~(F.col("gf").eqNullSafe(F.col("_m_ga")) & F.col("ga").eqNullSafe(F.col("_m_gf")))
     xg_bad = ~(F.col("xg").eqNullSafe(F.col("_m_xga")) & F.col("xga").eqNullSafe(F.col("_m_xg")))
     problems = F.filter(
@@ -81,3 +78,17 @@ def mirror_problems(cur: DataFrame) -> DataFrame:
         lambda p: p.isNotNull(),
     )
     return j.select("league", "season", "team", "date", F.explode(problems).alias("problem")).distinct()
+
+MIRROR_CHECK_SQL = f"""
+WITH {CURRENT_CLUBS},
+j AS (
+    SELECT a.league, a.season, a.raw_team AS team, a.date, b.team IS NOT NULL AS has_mirror,
+        NOT (a.gf IS NOT DISTINCT FROM b.ga AND a.ga IS NOT DISTINCT FROM b.gf) AS score_bad,
+        NOT (a.xg IS NOT DISTINCT FROM b.xga AND a.xga IS NOT DISTINCT FROM b.xg) AS xg_bad
+    FROM clubs_current a LEFT JOIN clubs_current b
+      ON a.league = b.league AND a.season = b.season AND a.date = b.date AND b.opponent = a.team AND b.team = a.opponent
+)
+SELECT DISTINCT league, season, team, date, 'unmirrored' AS problem FROM j WHERE NOT has_mirror
+UNION SELECT league, season, team, date, 'score_mismatch' FROM j WHERE has_mirror AND score_bad
+UNION SELECT league, season, team, date, 'xg_mismatch' FROM j WHERE has_mirror AND xg_bad
+"""

@@ -72,3 +72,19 @@ def promoted_matchup(own_last, partner_last):
     return (
         F.when(own & ~other, 1).when(other & ~own, -1).otherwise(0).cast("int")
     )
+
+EARLIEST_SEASONS_SQL = "SELECT league, min(season) AS first_season FROM match_log GROUP BY league"
+
+LAST_SEASON_RANKS_SQL = """
+WITH c AS (
+    SELECT DISTINCT m.league, m.season, coalesce(a.alias, m.team) AS team
+    FROM match_log m LEFT JOIN team_aliases a ON m.team = a.name
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY league, season ORDER BY team) AS rnk FROM c),
+f AS (SELECT league, min(season) AS first_season FROM match_log GROUP BY league)
+SELECT c.league, c.season, c.team,
+    (CASE WHEN c.season = f.first_season THEN pr.rank ELSE coalesce(p.rnk, -1) END)::INT AS last_rank
+FROM c JOIN f ON c.league = f.league
+LEFT JOIN r p ON p.league = c.league AND p.season = c.season - 1 AND p.team = c.team
+LEFT JOIN (SELECT DISTINCT league, team, rank FROM prior_ranks) pr ON pr.league = c.league AND pr.team = c.team
+"""

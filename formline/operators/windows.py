@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from formline.functions.labels import unbeaten_flag
 from formline.operators.ranking import exact_rank, prefix_bucket
 from formline.sources.schemas import MEASURES
+from formline.sources.sql_fragments import CURRENT_CLUBS, CURRENT_ROWS
 
 SEASON_KEY = ("league", "season")
 
@@ -72,3 +73,35 @@ def first_per_key(df: DataFrame, keys, order: str) -> DataFrame:
     """The row with the smallest ``order`` per key (a partial per-key limit runs before the shuffle)."""
     w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last())
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+TEAM_ROLLING_FORM_SQL = f"""
+WITH {CURRENT_CLUBS}
+SELECT league, season, team, CASE WHEN regexp_matches(date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_cast(date AS DATE) END AS date,
+    avg(CASE WHEN isnan(sh) THEN NULL ELSE sh END) OVER w AS sh_form,
+    avg(CASE WHEN isnan(sot) THEN NULL ELSE sot END) OVER w AS sot_form,
+    avg(CASE WHEN isnan(dist) THEN NULL ELSE dist END) OVER w AS dist_form,
+    avg(CASE WHEN isnan(gf) THEN NULL ELSE gf END) OVER w AS gf_form,
+    avg(CASE WHEN isnan(ga) THEN NULL ELSE ga END) OVER w AS ga_form,
+    avg(CASE WHEN isnan(xg) THEN NULL ELSE xg END) OVER w AS xg_form,
+    avg(CASE WHEN isnan(xga) THEN NULL ELSE xga END) OVER w AS xga_form,
+    avg(CASE WHEN isnan(poss) THEN NULL ELSE poss END) OVER w AS poss_form
+FROM clubs_current
+WINDOW w AS (PARTITION BY league, season, team ORDER BY date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+"""
+
+UNBEATEN_STREAKS_SQL = f"""
+WITH {CURRENT_CLUBS},
+i AS (SELECT *, row_number() OVER (PARTITION BY league, season, team ORDER BY date) AS idx FROM clubs_current)
+SELECT league, season, team, CASE WHEN regexp_matches(date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_cast(date AS DATE) END AS date,
+    (idx - 1 - coalesce(max(CASE WHEN NOT coalesce(result IN ('W', 'D'), false) THEN idx END) OVER (
+        PARTITION BY league, season, team ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::INT AS streak
+FROM i
+"""
+
+SEASON_RANKS_SQL = """
+WITH c AS (
+    SELECT DISTINCT m.league, m.season, coalesce(a.alias, m.team) AS team
+    FROM match_log m LEFT JOIN team_aliases a ON m.team = a.name
+)
+SELECT league, season, team, row_number() OVER (PARTITION BY league, season ORDER BY team)::INT AS rank FROM c
+"""
