@@ -278,3 +278,94 @@ def search_overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     from formline.operators.search import overfit_gap
 
     return overfit_gap(_leaderboard(spark, data_dir)).select("run_id", "candidate", "max_depth", "min_samples_leaf", "gap")
+
+
+# ---------------------------------------------------------------- splits and resampling of feature rows
+
+_SPLIT_COLS = ["league", "season", "date", "team", "target"]
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Majority and minority class of the home-win label with their sizes."""
+    from formline.operators.codes import class_extremes
+
+    return class_extremes(features_of(spark, data_dir))
+
+
+def cutoff_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First date of round 19 of season 2025 (or of its last round, if lower)."""
+    from formline.plans.splits import cutoff_date as cd
+
+    return cd(features_of(spark, data_dir))
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows before the cutoff date ('train') and after it ('test')."""
+    from formline.plans.splits import time_split as ts
+
+    return ts(features_of(spark, data_dir)).select(*_SPLIT_COLS, "split")
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable 80/20 hold-out that keeps the label's class proportions (seed 42)."""
+    from formline.operators.sampling import stratified_split as ss
+
+    return ss(features_of(spark, data_dir), test=0.2, seed=42).select(*_SPLIT_COLS, "split")
+
+
+def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable random 80/20 split without regard to class (seed 1)."""
+    from formline.operators.sampling import random_split as rs
+
+    return rs(features_of(spark, data_dir), train=0.8, seed=1).select(*_SPLIT_COLS, "split")
+
+
+def downsample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Majority class cut to the minority's size without replacement (seed 1)."""
+    from formline.operators.sampling import downsample as ds
+
+    return ds(features_of(spark, data_dir), seed=1).select(*_SPLIT_COLS)
+
+
+def upsample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minority class replaced by n_majority draws with replacement (seed 42), with draw counts."""
+    from formline.operators.sampling import upsample as us
+
+    return us(features_of(spark, data_dir), seed=42).select(*_SPLIT_COLS, "copies")
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five shuffled folds keeping class proportions over the training part (seed 42)."""
+    from formline.operators.sampling import stratified_folds as sf, stratified_split as ss
+
+    train = ss(features_of(spark, data_dir), test=0.2, seed=42).filter(F.col("split") == "train")
+    return sf(train, k=5, seed=42).select(*_SPLIT_COLS, "fold")
+
+
+def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random permutation of the feature rows (seed 1)."""
+    from formline.operators.sampling import shuffle_rows as sr
+
+    return sr(features_of(spark, data_dir), seed=1).select("league", "season", "date", "team", "pos")
+
+
+# ---------------------------------------------------------------- predictors and lookups
+
+
+def assemble_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine predictors of each feature row as one array, beside the label."""
+    vec = F.array(*[F.col(c).cast("double") for c in feat.PREDICTORS])
+    return features_of(spark, data_dir).select(
+        "league", "season", "date", "team", vec.alias("features"), F.col("target").alias("label")
+    )
+
+
+def _requests(spark, data_dir):
+    return read_table(spark, data_dir, "fixture_requests")
+
+
+def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine predictors of each requested fixture, or 'not_found'."""
+    from formline.plans.serving import lookup_features as lf
+
+    return lf(features_of(spark, data_dir), _requests(spark, data_dir))

@@ -156,3 +156,30 @@ def build_features(log: DataFrame, aliases: DataFrame, prior_ranks: DataFrame, r
         win_label("result").alias("target"),
     )
     return out.dropna(subset=[f"{m}_diff" for m in REQUIRED_DIFFS]).select(*FEATURE_COLUMNS)
+
+
+def _sql_text(name: str) -> str:
+    from importlib import resources
+
+    return resources.files("formline.plans").joinpath(name).read_text()
+
+
+HOME_MATCH_FEATURES_SQL = _sql_text("home_match_features.sql")
+"""Reference SQL (DuckDB) of :func:`build_features` over the stored tables."""
+
+CLASS_BALANCE_SQL = f"""
+WITH f AS ({HOME_MATCH_FEATURES_SQL}),
+c AS (SELECT count(*) FILTER (WHERE target = 0) AS n0, count(*) FILTER (WHERE target = 1) AS n1 FROM f)
+SELECT 'majority' AS role, CASE WHEN n0 >= n1 THEN 0 ELSE 1 END AS target, greatest(n0, n1) AS n FROM c
+UNION ALL
+SELECT 'minority', CASE WHEN n0 >= n1 THEN 1 ELSE 0 END, least(n0, n1) FROM c
+"""
+
+ASSEMBLE_PREDICTORS_SQL = f"""
+WITH f AS ({HOME_MATCH_FEATURES_SQL})
+SELECT league, season, date, team,
+    [sot_diff, poss_diff, unbeaten_streak_diff::DOUBLE, ga_diff, gf_diff, xg_diff, xga_diff,
+     last_season_rank::DOUBLE, promoted_matchup::DOUBLE] AS features,
+    target AS label
+FROM f
+"""
