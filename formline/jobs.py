@@ -369,3 +369,130 @@ def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from formline.plans.serving import lookup_features as lf
 
     return lf(features_of(spark, data_dir), _requests(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stored pages
+
+
+def _pages(spark, data_dir):
+    return read_table(spark, data_dir, "web_pages")
+
+
+def latest_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch of each address that later jobs parse: its latest good one."""
+    from formline.sources.pages import latest_fetches
+
+    return latest_fetches(_pages(spark, data_dir)).select("url", "page_id", "fetched_at")
+
+
+def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link of every stored page, in document order."""
+    from formline.sources.pages import links
+
+    return links(_pages(spark, data_dir))
+
+
+def standings_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club links of each standings page's first statistics table, in table order."""
+    from formline.sources import pages as P
+
+    pages = P.ok_pages(_pages(spark, data_dir)).filter(F.col("url").contains("/en/comps/"))
+    return P.standings_team_links(pages).select("page_id", "pos", "href", "team", "team_url")
+
+
+def first_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First shooting-log link and first previous-season link of each good page."""
+    from formline.sources import pages as P
+
+    return P.first_link(P.ok_pages(_pages(spark, data_dir)))
+
+
+def label_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season of each standings page, by previous-season hops from each league's newest page."""
+    from formline.plans.ingest import label_seasons as ls
+    from formline.sources.pages import latest_fetches
+
+    return ls(latest_fetches(_pages(spark, data_dir))).select("league", "season", "url", "hops")
+
+
+def standings_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League-table position of each club per season, from the standings pages."""
+    from formline.plans.ingest import label_seasons as ls, standings_positions as sp
+    from formline.sources.pages import latest_fetches
+
+    latest = latest_fetches(_pages(spark, data_dir))
+    return sp(ls(latest), latest)
+
+
+def extract_fixtures_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each club page's Scores & Fixtures table, as text."""
+    from formline.sources import pages as P
+
+    club = P.club_pages(P.ok_pages(_pages(spark, data_dir)))
+    return P.fixtures_table(P.fixtures_rows(club))
+
+
+def extract_shooting_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each shooting page's table, named by its lower header row."""
+    from formline.sources import pages as P
+
+    shoot = P.shooting_pages(P.ok_pages(_pages(spark, data_dir)))
+    return P.shooting_table(P.shooting_rows(shoot))
+
+
+def join_played(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixture rows matched to shooting rows on all twelve shared columns: played matches only."""
+    from formline.plans.ingest import fixture_shooting_pairs
+
+    return fixture_shooting_pairs(_pages(spark, data_dir), played_only=True)
+
+
+def join_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixture rows left-joined to shooting rows on five columns, unplayed fixtures kept."""
+    from formline.plans.ingest import fixture_shooting_pairs
+
+    return fixture_shooting_pairs(_pages(spark, data_dir), played_only=False)
+
+
+def _write_and_read(spark, df, path, partition_by=None):
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def ingest_pages(spark: SparkSession, pages: DataFrame, out_dir: str):
+    """Build the match log and its rejects from pages, write both under ``out_dir``, return them read back."""
+    import os
+
+    from formline.plans.ingest import PageIngest
+
+    run = PageIngest(pages)
+    try:
+        log = _write_and_read(spark, run.match_log(), os.path.join(out_dir, "match_log"), "season")
+        rejects = _write_and_read(spark, run.rejects(), os.path.join(out_dir, "rejects"))
+    finally:
+        run.unpersist()
+    return log, rejects
+
+
+def build_match_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match log rebuilt from stored pages, written as Parquet by season, rejects beside it."""
+    from formline.session import run_dir
+
+    log, _ = ingest_pages(spark, _pages(spark, data_dir), out_dir or run_dir(spark, "build_match_log"))
+    return log.select(*_LOG_FROM_PAGES)
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club-seasons that ingest skipped, with the first reason."""
+    from formline.plans.ingest import PageIngest
+
+    return PageIngest(_pages(spark, data_dir)).rejects()
+
+
+_LOG_FROM_PAGES = [
+    "league", "season", "team", "opponent", "date", "time", "comp", "round", "day", "venue", "result",
+    "gf", "ga", "xg", "xga", "poss", "sh", "sot", "dist", "match_report",
+]

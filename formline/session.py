@@ -9,10 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int | None = None, memory: str = "16g") -> SparkSession:
     """A local session configured like the tests: AQE on, UTC, no web UI."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.driver.memory", memory)
         .appName("formline")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.sql.adaptive.enabled", "true")

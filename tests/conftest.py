@@ -31,6 +31,7 @@ def tiny_dir(data_root) -> str:
 def spark():
     builder = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "12g")
         .appName("formline-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
