@@ -496,3 +496,213 @@ _LOG_FROM_PAGES = [
     "league", "season", "team", "opponent", "date", "time", "comp", "round", "day", "venue", "result",
     "gf", "ga", "xg", "xga", "poss", "sh", "sot", "dist", "match_report",
 ]
+
+
+# ---------------------------------------------------------------- models
+
+_SEARCHES: dict = {}
+
+
+def _data_key(data_dir: str) -> str:
+    import os
+
+    parts = [os.path.abspath(data_dir)]
+    for name in ("match_log", "team_aliases", "prior_ranks"):
+        try:
+            st = os.stat(os.path.join(data_dir, f"{name}.parquet"))
+            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+        except OSError:
+            parts.append(name)
+    return "|".join(parts)
+
+
+_FEATURES: dict = {}
+
+
+def _training_features(spark, data_dir):
+    """The feature table, materialized once per session and tables for the model jobs that read it many times."""
+    key = (spark.sparkContext.applicationId, _data_key(data_dir))
+    if key not in _FEATURES:
+        _FEATURES[key] = features_of(spark, data_dir).persist()
+    return _FEATURES[key]
+
+
+def _search(spark, data_dir, family, budget):
+    from formline.plans.training import Search, budget_key
+
+    key = (spark.sparkContext.applicationId, budget_key(_data_key(data_dir), family, budget))
+    if key not in _SEARCHES:
+        _SEARCHES[key] = Search(_training_features(spark, data_dir), family, budget)
+    return _SEARCHES[key]
+
+
+def _store(spark):
+    import os
+
+    from formline.plans.training import ModelStore
+    from formline.session import shared_dir
+
+    return ModelStore(spark, os.path.join(shared_dir(spark), "formline", "models"))
+
+
+def _tune(spark, data_dir, family, budget, out_dir=None):
+    """Run (or reuse) a search, write its reports and save the best model in the store."""
+    from formline.plans.training import budget_key
+    from formline.session import run_dir
+
+    search = _search(spark, data_dir, family, budget)
+    if not getattr(search, "saved", None):
+        search.write_reports(out_dir or run_dir(spark, f"tune_{family}"))
+        key = budget_key(_data_key(data_dir), family, budget)
+        search.saved = _store(spark).save(search.model, f"tune_{family}", key, {"best": search.best})
+    return search
+
+
+def _shipped_model(spark, data_dir, budget):
+    """The model saved by the forest search for these tables; runs the search when none is stored."""
+    from pyspark.ml import PipelineModel
+
+    from formline.plans.training import budget_key
+
+    path = _store(spark).latest("tune_forest", budget_key(_data_key(data_dir), "forest", budget))
+    if path is None:
+        path = _tune(spark, data_dir, "forest", budget).saved
+    return PipelineModel.load(path)
+
+
+def _quick():
+    from formline.plans.models import QUICK_SEARCH
+
+    return QUICK_SEARCH
+
+
+def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Untuned forest fitted before the cutoff date; home-win probability of every feature row."""
+    from formline.plans import models as M
+    from formline.plans.training import fit_and_score
+
+    return fit_and_score(_training_features(spark, data_dir), M.forest(M.UNTUNED_FOREST, seed=1))
+
+
+def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees fitted before the cutoff date; home-win probability of every feature row."""
+    from formline.plans import models as M
+    from formline.plans.training import fit_and_score
+
+    return fit_and_score(_training_features(spark, data_dir), M.boosted(M.DEFAULT_BOOSTED, seed=42))
+
+
+def holdout_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Untuned forest: trained before the round-19 cutoff, predictions after it."""
+    from formline.plans.training import holdout_by_time as h
+
+    pred, rep = h(_training_features(spark, data_dir))
+    _write_report(spark, rep, "holdout_by_time")
+    return pred
+
+
+def holdout_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Untuned forest on a stratified 80 percent; predictions on the rest."""
+    from formline.plans.training import holdout_stratified as h
+
+    pred, rep = h(_training_features(spark, data_dir))
+    _write_report(spark, rep, "holdout_stratified")
+    return pred
+
+
+def holdout_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Untuned forest on downsampled, balanced rows; predictions on the balanced test part."""
+    from formline.plans.training import holdout_balanced as h
+
+    pred, rep = h(_training_features(spark, data_dir))
+    _write_report(spark, rep, "holdout_balanced")
+    return pred
+
+
+def _write_report(spark, rep, name):
+    from formline.session import run_dir
+
+    rep.write.mode("overwrite").parquet(run_dir(spark, name))
+
+
+def random_search(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
+    """Train and validation accuracy per (candidate, fold) of the randomized forest search."""
+    s = _search(spark, data_dir, "forest", budget or _quick())
+    return s.folds.select(
+        "candidate", "fold", "n_estimators", "max_depth", "min_samples_split", "min_samples_leaf", "max_features",
+        "train_score", "test_score",
+    )
+
+
+def best_model_refit(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
+    """The search's best candidate refitted on the training part, with its scores; the model is saved."""
+    s = _tune(spark, data_dir, "forest", budget or _quick())
+    return s.best_row()
+
+
+def _tuned_predictions(spark, data_dir, family, budget):
+    return _tune(spark, data_dir, family, budget or _quick()).predictions
+
+
+def tune_forest(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
+    """The shipped training job: stratified hold-out, forest search, reports, saved best model."""
+    return _tuned_predictions(spark, data_dir, "forest", budget)
+
+
+def tune_forest_upsampled(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
+    """Forest search with the training part's minority class upsampled."""
+    return _tuned_predictions(spark, data_dir, "forest_upsampled", budget)
+
+
+def tune_forest_downsampled(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
+    """Forest search with the training part's majority class downsampled."""
+    return _tuned_predictions(spark, data_dir, "forest_downsampled", budget)
+
+
+def tune_boosted(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
+    """The search and reports with gradient-boosted trees."""
+    return _tuned_predictions(spark, data_dir, "boosted", budget)
+
+
+def score_matches(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
+    """Hold-out matches scored by the saved model beside their actual result."""
+    from formline.operators.sampling import stratified_split
+    from formline.plans.training import predictions
+
+    model = _shipped_model(spark, data_dir, budget or _quick())
+    test = stratified_split(_training_features(spark, data_dir), test=0.2, seed=42).filter(F.col("split") == "test")
+    return predictions(model, test)
+
+
+def model_round_trip(spark: SparkSession, data_dir: str, model_dir: str | None = None, budget=None) -> DataFrame:
+    """The saved model written to ``model_dir``, loaded back, and both used to predict every feature row."""
+    from pyspark.ml import PipelineModel
+
+    from formline.plans.models import score
+    from formline.session import run_dir
+
+    model = _shipped_model(spark, data_dir, budget or _quick())
+    path = model_dir or run_dir(spark, "model_round_trip")
+    model.write().save(path)
+    again = PipelineModel.load(path)
+    rows = _training_features(spark, data_dir)
+    key = ["league", "season", "date", "team"]
+    before = score(model, rows, keep=key).select(*key, F.col("predicted").alias("predicted_before"))
+    after = score(again, rows, keep=key).select(*key, F.col("predicted").alias("predicted_after"))
+    return before.join(after, key, "inner")
+
+
+def predict_fixtures(spark: SparkSession, data_dir: str, out_dir: str | None = None, budget=None) -> DataFrame:
+    """Win / Non-Win answers for each fixture request, or the not-found message; answers are written."""
+    from formline.plans.models import assemble
+    from formline.plans.serving import answer_requests, lookup_features as lf
+    from formline.session import run_dir
+
+    model = _shipped_model(spark, data_dir, budget or _quick())
+    looked = lf(_training_features(spark, data_dir), _requests(spark, data_dir))
+    found = looked.filter(F.col("status") == "found")
+    scored = model.stages[-1].transform(assemble(found)).select("request_id", "prediction")
+    answered = answer_requests(looked.join(scored, ["request_id"], "left"))
+    target = out_dir or run_dir(spark, "predict_fixtures")
+    answered.write.mode("overwrite").parquet(target)
+    return spark.read.schema(answered.schema).parquet(target)
