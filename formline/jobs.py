@@ -706,3 +706,89 @@ def predict_fixtures(spark: SparkSession, data_dir: str, out_dir: str | None = N
     target = out_dir or run_dir(spark, "predict_fixtures")
     answered.write.mode("overwrite").parquet(target)
     return spark.read.schema(answered.schema).parquet(target)
+
+
+# ---------------------------------------------------------------- stored tables kept current
+
+
+def export_match_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The match log written as Parquet by season and as CSV with a header; the Parquet copy read back."""
+    import os
+
+    from formline.session import run_dir
+    from formline.sources.schemas import MATCH_LOG
+
+    out = out_dir or run_dir(spark, "export_match_log")
+    log = _log(spark, data_dir)
+    log.write.mode("errorifexists").partitionBy("season").parquet(os.path.join(out, "parquet"))
+    log.write.mode("errorifexists").option("header", True).csv(os.path.join(out, "csv"))
+    back = spark.read.schema(MATCH_LOG).parquet(os.path.join(out, "parquet"))
+    return back.select(*MATCH_LOG.fieldNames())
+
+
+def upsert_match_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The log applied day by day to a stored table keyed by club and match; the final table."""
+    from formline.plans.maintenance import upsert_batches
+    from formline.session import run_dir
+
+    return upsert_batches(spark, _log(spark, data_dir), root or run_dir(spark, "upsert_match_log")).read()
+
+
+def refresh_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """A stored feature table refreshed batch by batch; only affected league-seasons are rewritten."""
+    from formline.plans.maintenance import refresh_features as rf
+    from formline.session import run_dir
+
+    table = rf(spark, _log(spark, data_dir), _aliases(spark, data_dir), _priors(spark, data_dir), root or run_dir(spark, "refresh_features"))
+    return table.read().select(
+        "league", "round", "season", "date", "team", "opponent", "sh_diff", "gf_diff",
+        "unbeaten_streak_diff", "last_season_rank", "promoted_matchup", "target",
+    )
+
+
+def _log_from_pages(spark, data_dir, out_dir=None):
+    from formline.session import run_dir
+
+    log, _ = ingest_pages(spark, _pages(spark, data_dir), out_dir or run_dir(spark, "log_from_pages"))
+    return log
+
+
+def union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored match log and the log rebuilt from pages, stacked by column name."""
+    cols = ["league", "season", "team", "opponent", "date", "result", "gf", "ga"]
+    stored = _log(spark, data_dir).select(F.lit("log").alias("source"), *cols, "scraped_at")
+    rebuilt = _log_from_pages(spark, data_dir).select(F.lit("pages").alias("source"), *cols)
+    return stored.unionByName(rebuilt, allowMissingColumns=True)
+
+
+def _page_features(spark, data_dir, ranks=None):
+    from formline.sources.schemas import MATCH_LOG
+
+    log = _log_from_pages(spark, data_dir).withColumn("scraped_at", F.lit(None).cast("timestamp_ntz"))
+    log = log.select(*MATCH_LOG.fieldNames())
+    return feat.build_features(log, _aliases(spark, data_dir), _priors(spark, data_dir), ranks=ranks)
+
+
+def features_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job from stored pages to the feature table, for leagues known only as pages."""
+    from formline.session import run_dir
+
+    out = _page_features(spark, data_dir)
+    target = out_dir or run_dir(spark, "features_from_pages")
+    out.write.mode("errorifexists").partitionBy("season").parquet(target)
+    back = spark.read.schema(out.schema).parquet(target)
+    return back.select(
+        "league", "round", "season", "date", "team", "opponent", "sh_diff", "gf_diff", "xg_diff",
+        "unbeaten_streak_diff", "last_season_rank", "promoted_matchup", "target",
+    )
+
+
+def features_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features from pages with last season's rank taken as the league-table position."""
+    from formline.plans.ingest import label_seasons as ls, standings_positions as sp
+    from formline.sources.pages import latest_fetches
+
+    latest = latest_fetches(_pages(spark, data_dir))
+    positions = sp(ls(latest), latest).select("league", "season", "team", F.col("position").alias("rank"))
+    out = _page_features(spark, data_dir, ranks=positions)
+    return out.select("league", "season", "date", "team", "opponent", "last_season_rank", "promoted_matchup", "target")

@@ -88,10 +88,15 @@ def class_sizes(df: DataFrame, label: str = "target"):
     """Scalar columns: majority label, minority label, and their sizes (class 0 wins ties)."""
     n0 = F.count_if(F.col(label) == 0)
     n1 = F.count_if(F.col(label) == 1)
-    maj = _scalar(df, F.when(n0 >= n1, 0).otherwise(1))
-    n_maj = _scalar(df, F.greatest(n0, n1))
-    n_min = _scalar(df, F.least(n0, n1))
-    return maj, n_maj, n_min
+    sizes = _scalar(
+        df,
+        F.struct(
+            F.when(n0 >= n1, 0).otherwise(1).alias("maj"),
+            F.greatest(n0, n1).alias("n_maj"),
+            F.least(n0, n1).alias("n_min"),
+        ),
+    )
+    return sizes["maj"], sizes["n_maj"], sizes["n_min"]
 
 
 def downsample(df: DataFrame, label: str = "target", seed: int = 1, key=KEY) -> DataFrame:

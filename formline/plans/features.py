@@ -183,3 +183,40 @@ SELECT league, season, date, team,
     target AS label
 FROM f
 """
+
+FORM_DIFFERENCES_SQL = """
+WITH named AS (
+    SELECT m.league, m.season, m.team AS raw_team, coalesce(a.alias, m.team) AS club, m.opponent, m.date, m.venue,
+           m.result, m.scraped_at,
+           CASE WHEN isnan(m.sh) THEN NULL ELSE m.sh END AS sh, CASE WHEN isnan(m.sot) THEN NULL ELSE m.sot END AS sot,
+           CASE WHEN isnan(m.dist) THEN NULL ELSE m.dist END AS dist, CASE WHEN isnan(m.gf) THEN NULL ELSE m.gf END AS gf,
+           CASE WHEN isnan(m.ga) THEN NULL ELSE m.ga END AS ga, CASE WHEN isnan(m.xg) THEN NULL ELSE m.xg END AS xg,
+           CASE WHEN isnan(m.xga) THEN NULL ELSE m.xga END AS xga, CASE WHEN isnan(m.poss) THEN NULL ELSE m.poss END AS poss
+    FROM match_log m LEFT JOIN team_aliases a ON m.team = a.name
+),
+cur AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY league, season, raw_team, date ORDER BY scraped_at DESC) AS rn FROM named
+    ) WHERE rn = 1
+),
+form AS (
+    SELECT *, avg(sh) OVER w AS sh_f, avg(sot) OVER w AS sot_f, avg(dist) OVER w AS dist_f, avg(gf) OVER w AS gf_f,
+        avg(ga) OVER w AS ga_f, avg(xg) OVER w AS xg_f, avg(xga) OVER w AS xga_f, avg(poss) OVER w AS poss_f
+    FROM cur
+    WINDOW w AS (PARTITION BY league, season, club ORDER BY date ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+),
+d AS (
+    SELECT h.league, h.season,
+        CASE WHEN regexp_matches(h.date, '^\\d{4}-\\d{2}-\\d{2}$') THEN try_cast(h.date AS DATE) END AS date,
+        h.club AS team, h.opponent,
+        h.sh_f - b.sh_f AS sh_diff, h.sot_f - b.sot_f AS sot_diff, h.dist_f - b.dist_f AS dist_diff,
+        h.gf_f - b.gf_f AS gf_diff, h.ga_f - b.ga_f AS ga_diff, h.xg_f - b.xg_f AS xg_diff,
+        h.xga_f - b.xga_f AS xga_diff, h.poss_f - b.poss_f AS poss_diff,
+        CASE WHEN h.result = 'W' THEN 1 ELSE 0 END AS target
+    FROM form h JOIN form b ON h.league = b.league AND h.season = b.season AND h.date = b.date AND b.club = h.opponent
+    WHERE h.venue = 'Home'
+)
+SELECT * FROM d
+WHERE sh_diff IS NOT NULL AND sot_diff IS NOT NULL AND gf_diff IS NOT NULL AND ga_diff IS NOT NULL
+  AND xg_diff IS NOT NULL AND xga_diff IS NOT NULL AND poss_diff IS NOT NULL
+"""

@@ -12,7 +12,7 @@ CASES = {
     "cutoff_date": splits.CUTOFF_DATE_SQL,
     "time_split": splits.TIME_SPLIT_SQL,
     "lookup_features": serving.LOOKUP_FEATURES_SQL,
-    "form_differences": None,
+    "form_differences": features.FORM_DIFFERENCES_SQL,
 }
 
 
