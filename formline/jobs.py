@@ -792,3 +792,153 @@ def features_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = sp(ls(latest), latest).select("league", "season", "team", F.col("position").alias("rank"))
     out = _page_features(spark, data_dir, ranks=positions)
     return out.select("league", "season", "date", "team", "opponent", "last_season_rank", "promoted_matchup", "target")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_match_log_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The match log kept current from the scrape stream: latest scrape per club and match."""
+    import os
+
+    from formline.plans.maintenance import match_log_table
+    from formline.session import run_dir
+    from formline.streaming.jobs import read_stream, upsert_stream
+
+    root = root or run_dir(spark, "stream_match_log_upsert")
+    table = match_log_table(spark, os.path.join(root, "table"))
+    upsert_stream(spark, read_stream(spark, data_dir, "match_log"), table, os.path.join(root, "checkpoint"))
+    return table.read().select(
+        "league", "season", "team", "date", "opponent", "result", "gf", "ga", "xg", "xga", "dist", "scraped_at"
+    )
+
+
+def stream_model_accuracy(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running accuracy of each stored model as scored matches arrive."""
+    import os
+
+    from pyspark.sql import types as T
+
+    from formline.session import run_dir
+    from formline.sources.versioned import VersionedTable
+    from formline.streaming.jobs import read_stream, snapshot_stream
+
+    root = root or run_dir(spark, "stream_model_accuracy")
+    scores = read_stream(spark, data_dir, "match_scores").filter(F.col("actual").isNotNull())
+    counts = scores.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("predicted") == F.col("actual")).cast("long")).alias("correct")
+    )
+    schema = T.StructType([T.StructField("model_id", T.StringType()), T.StructField("n", T.LongType()), T.StructField("correct", T.LongType())])
+    table = VersionedTable(spark, os.path.join(root, "table"), schema, ["model_id"], None, [])
+    snapshot_stream(spark, counts, table, os.path.join(root, "checkpoint"))
+    return table.read().select("model_id", "n", (F.col("correct") / F.col("n")).alias("accuracy"))
+
+
+def _lookup_stream(spark, data_dir):
+    from formline.plans.serving import lookup_features as lf
+    from formline.streaming.jobs import read_stream
+
+    return lf(features_of(spark, data_dir), read_stream(spark, data_dir, "fixture_requests").select("request_id", "league", "season", "round", "team", "opponent"))
+
+
+def stream_fixture_lookup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fixture requests answered as they arrive from the stored feature table, each exactly once."""
+    import os
+
+    from pyspark.sql import types as T
+
+    from formline.plans.features import PREDICTORS
+    from formline.session import run_dir
+    from formline.sources.versioned import VersionedTable
+    from formline.streaming.jobs import upsert_stream
+
+    root = root or run_dir(spark, "stream_fixture_lookup")
+    answers = _lookup_stream(spark, data_dir)
+    schema = T.StructType(
+        [T.StructField("request_id", T.LongType()), T.StructField("status", T.StringType())]
+        + [T.StructField(c, T.IntegerType() if c in ("unbeaten_streak_diff", "last_season_rank", "promoted_matchup") else T.DoubleType()) for c in PREDICTORS]
+    )
+    table = VersionedTable(spark, os.path.join(root, "table"), schema, ["request_id"], None, [])
+    upsert_stream(spark, answers, table, os.path.join(root, "checkpoint"))
+    return table.read().select("request_id", "status", "sot_diff", "gf_diff", "last_season_rank", "promoted_matchup")
+
+
+def stream_request_status_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running count of fixture requests per league and lookup status."""
+    import os
+
+    from pyspark.sql import types as T
+
+    from formline.session import run_dir
+    from formline.sources.versioned import VersionedTable
+    from formline.streaming.jobs import read_stream, snapshot_stream
+
+    root = root or run_dir(spark, "stream_request_status_counts")
+    reqs = read_stream(spark, data_dir, "fixture_requests").select("request_id", "league", "season", "round", "team", "opponent")
+    status = _status_stream(spark, data_dir, reqs)
+    counts = status.groupBy("league", "status").agg(F.count(F.lit(1)).alias("n"))
+    schema = T.StructType([T.StructField("league", T.LongType()), T.StructField("status", T.StringType()), T.StructField("n", T.LongType())])
+    table = VersionedTable(spark, os.path.join(root, "table"), schema, ["league", "status"], None, [])
+    snapshot_stream(spark, counts, table, os.path.join(root, "checkpoint"))
+    return table.read()
+
+
+def _status_stream(spark, data_dir, reqs):
+    from formline.operators.windows import first_per_key
+    from formline.plans.serving import LOOKUP_KEY
+
+    keys = first_per_key(features_of(spark, data_dir).select(*LOOKUP_KEY, "date"), LOOKUP_KEY, "date").select(*LOOKUP_KEY, F.lit(True).alias("_found"))
+    j = reqs.join(keys, LOOKUP_KEY, "left")
+    return j.select("league", F.when(F.col("_found"), "found").otherwise("not_found").alias("status"))
+
+
+def stream_team_form(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each club's five-match form kept current in per-club-season state as rows stream in."""
+    from formline.functions.calendar import parse_date
+    from formline.session import run_dir
+    from formline.streaming.jobs import read_stream, team_form_stream
+
+    root = root or run_dir(spark, "stream_team_form")
+    table = team_form_stream(spark, read_stream(spark, data_dir, "match_log"), _aliases(spark, data_dir), root)
+    return table.read().select(
+        "league", "season", "team", parse_date("date").alias("date"), "gf_form", "ga_form", "xg_form", "xga_form"
+    )
+
+
+def stream_page_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Pages parsed as they arrive; the match log built from the current good fetches kept current."""
+    import os
+
+    from formline.plans.ingest import LOG_COLUMNS, PageIngest
+    from formline.session import run_dir
+    from formline.sources.schemas import WEB_PAGES
+    from formline.sources.versioned import VersionedTable
+    from formline.streaming.jobs import read_stream, run_to_end
+
+    root = root or run_dir(spark, "stream_page_ingest")
+    pages = VersionedTable(spark, os.path.join(root, "pages"), WEB_PAGES, ["url"], None, [])
+    log_schema = PageIngest.log_schema()
+    log = VersionedTable(spark, os.path.join(root, "log"), log_schema, ["league", "season", "team", "date"], None, [])
+    rejects = VersionedTable(spark, os.path.join(root, "rejects"), PageIngest.rejects_schema(), ["league", "season", "team_url"], None, [])
+
+    def apply(batch, epoch):
+        if log.committed(epoch):
+            return
+        good = batch.filter(F.col("status") == 200)
+        from pyspark.sql import Window
+
+        w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+        both = pages.read().unionByName(good)
+        latest = both.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+        pages.replace_partitions(latest, epoch)
+        run = PageIngest(pages.read())
+        try:
+            rejects.replace_partitions(run.rejects(), epoch)
+            log.replace_partitions(run.match_log(), epoch)
+        finally:
+            run.unpersist()
+
+    run_to_end(read_stream(spark, data_dir, "web_pages").writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
+    return log.read().select(
+        "league", "season", "team", "date", "opponent", "venue", "result", "gf", "ga", "sh", "sot", "dist"
+    )
