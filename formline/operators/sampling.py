@@ -9,6 +9,7 @@ scalar subqueries, which Spark evaluates once and inlines as constants.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +116,8 @@ def upsample(df: DataFrame, label: str = "target", seed: int = 42, key=KEY, out:
     majority's partitions. Drawn minority rows carry their draw count.
     """
     maj, n_maj, n_min = class_sizes(df, label)
-    ranked = hash_rank(df, seed, key, by=[label])
+    # Majority and minority both read the ranked rows; rank once.
+    ranked = hash_rank(df, seed, key, by=[label]).persist(StorageLevel.MEMORY_AND_DISK)
     majority = ranked.filter(F.col(label) == maj)
     minority = ranked.filter(F.col(label) != maj)
     pick = F.pmod(F.xxhash64(F.lit(int(seed)), F.lit("draw"), F.col("_rank")), n_min) + 1

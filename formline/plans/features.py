@@ -9,6 +9,7 @@ join brings the partner's streak and rank to the home rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,10 +117,11 @@ def side_table(log: DataFrame, aliases: DataFrame, prior_ranks: DataFrame, requi
     ``ranks`` optionally supplies (league, season, team, rank) positions to
     use instead of alphabetical order among paired clubs.
     """
-    form = team_form(log, aliases)
+    # Both sides of the pairing read the same windowed rows: keep them instead of recomputing.
+    form = team_form(log, aliases).persist(StorageLevel.MEMORY_AND_DISK)
     cols = [f"{m}_form" for m in MEASURES]
     paired = attach_partner(form, partner_side(form, cols), how="left", flag="paired", mutual=True)
-    streaked = unbeaten_streak(paired, counted="paired")
+    streaked = unbeaten_streak(paired, counted="paired").persist(StorageLevel.MEMORY_AND_DISK)
     clubs = streaked.filter("paired").select("league", "season", "team").distinct()
     firsts = earliest_season(log)
     if ranks is None:
@@ -133,7 +135,7 @@ def side_table(log: DataFrame, aliases: DataFrame, prior_ranks: DataFrame, requi
 
 def build_features(log: DataFrame, aliases: DataFrame, prior_ranks: DataFrame, require_prior: bool = True, ranks: DataFrame | None = None) -> DataFrame:
     """One feature row per paired home match whose seven required differences are known."""
-    sides = side_table(log, aliases, prior_ranks, require_prior, ranks)
+    sides = side_table(log, aliases, prior_ranks, require_prior, ranks).persist(StorageLevel.MEMORY_AND_DISK)
     home = sides.filter("paired AND venue = 'Home'")
     partner = partner_side(sides, ["streak", "last_rank"], prefix="p_")
     j = attach_partner(home, partner, mutual=True)
