@@ -521,9 +521,13 @@ _FEATURES: dict = {}
 
 def _training_features(spark, data_dir):
     """The feature table, materialized once per session and tables for the model jobs that read it many times."""
+    from formline.session import shared_dir
+
     key = (spark.sparkContext.applicationId, _data_key(data_dir))
     if key not in _FEATURES:
-        _FEATURES[key] = features_of(spark, data_dir).persist()
+        shared_dir(spark)
+        # A checkpoint in the shared folder cuts the long feature lineage that every model job re-plans.
+        _FEATURES[key] = features_of(spark, data_dir).checkpoint(eager=True)
     return _FEATURES[key]
 
 
