@@ -183,7 +183,7 @@ def load_match_log(spark: SparkSession, data_dir: str, quarantine_dir: str | Non
         "gf", "ga", "xg", "xga", "poss", "sh", "sot", "dist", "match_report", "scraped_at", "reason",
     )
     target = quarantine_dir or run_dir(spark, "match_log_quarantine")
-    out.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(target)
+    out.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(target)
     return out
 
 
@@ -455,7 +455,7 @@ def join_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_and_read(spark, df, path, partition_by=None):
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
@@ -626,7 +626,7 @@ def holdout_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_report(spark, rep, name):
     from formline.session import run_dir
 
-    rep.write.mode("overwrite").parquet(run_dir(spark, name))
+    rep.write.mode("errorifexists").parquet(run_dir(spark, name))
 
 
 def random_search(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
@@ -708,7 +708,7 @@ def predict_fixtures(spark: SparkSession, data_dir: str, out_dir: str | None = N
     scored = model.stages[-1].transform(assemble(found)).select("request_id", "prediction")
     answered = answer_requests(looked.join(scored, ["request_id"], "left"))
     target = out_dir or run_dir(spark, "predict_fixtures")
-    answered.write.mode("overwrite").parquet(target)
+    answered.write.mode("errorifexists").parquet(target)
     return spark.read.schema(answered.schema).parquet(target)
 
 
