@@ -70,20 +70,21 @@ def scan(docs: DataFrame, notices: dict[str, str] | None = None, least: float =
     every = sorted({h for r in listed for h in r.shingles})
     starts = sorted({r.words[i] for r in listed for i in range(len(r.words) - SHINGLE + 1)})
 
-    words = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
-    # Only a word that starts some template shingle can start a shared one.
-    told = F.transform("words", lambda x, i: F.when(x.isin(starts), shingle(F.col("words"), x, i)))
-    places = once(told, lambda s: F.filter(F.sequence(F.lit(0), F.size(s)), lambda i: F.get(s, i).isin(every)))
-    hit = words.withColumn("places", places).where(F.size("places") > 0)
+    def hit(words: Column) -> Column:
+        # Only a word that starts some template shingle can start a shared one.
+        told = F.transform(words, lambda x, i: F.when(x.isin(starts), F.when(shingle(words, x, i).isin(every), i)))
+        return once(F.array_compact(told), lambda places: F.when(F.size(places) > 0, F.array(F.struct(words.alias("words"), places.alias("places")))))
+
+    hits = docs.select("doc_id", F.inline(once(plain_words(F.col("text")), hit)))
     fits = F.array(*[F.lit(n) for n in sorted({r.fit for r in listed})])
     # A window of 2n shingles starts every n: any run of n lies whole in one of them.
-    sized = hit.withColumn("fit", F.explode(fits))
+    sized = hits.withColumn("fit", F.explode(fits))
     begin = F.transform("places", lambda p: F.floor(p / F.col("fit")).cast("int") * F.col("fit"))
     both = F.array_distinct(F.concat(begin, F.transform(begin, lambda b: F.greatest(b - F.col("fit"), F.lit(0)))))
     windows = sized.withColumn("first_word", F.explode(both))
     inside = F.slice("words", F.col("first_word") + 1, 2 * F.col("fit") + SHINGLE - 1)
     held = once(inside, lambda w: F.array_distinct(F.array_compact(F.transform(w, lambda x, i: shingle(w, x, i)))))
-    windows = windows.select("doc_id", "fit", "first_word", held.alias("window")).where(F.size("window") > 0)
+    windows = windows.select("doc_id", "fit", "first_word", held.alias("window"))
 
     listed_bands = known.select("license", "shingles", "fit", F.explode(bands(F.col("shingles"))).alias("band"))
     retrieved = windows.withColumn("band", F.explode(bands(F.col("window")))).join(F.broadcast(listed_bands), ["fit", "band"])
