@@ -96,7 +96,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     rows = stored(vectorizer.transform(rows).select("features", "label"), "toxicity-rows")
     if rows.isEmpty():
         raise ValueError("there are no labelled documents to learn from")
-    regression = LogisticRegression(regParam=3e-4, elasticNetParam=0.9, standardization=False, maxIter=60, family="binomial")
+    regression = LogisticRegression(regParam=2e-5, elasticNetParam=0.9, standardization=False, maxIter=100, family="binomial")
     return SeverityModel(vectorizer, regression.fit(rows))
 
 
