@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.plans import features as feat
-from formline.sources.tables import read_table
+from formline.plans.models import FULL_SEARCH
+from formline.session import run_dir
+from formline.sources.tables import read_table, table_path
 
 
 def _log(spark, data_dir):
@@ -32,8 +34,11 @@ def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table: one point-in-time row per paired home match."""
-    return features_of(spark, data_dir)
+    """Feature table: one point-in-time row per paired home match, written by season and read back."""
+    features = features_of(spark, data_dir)
+    path = run_dir(spark, "features")
+    features.write.partitionBy("season").parquet(path)
+    return spark.read.schema(features.schema).parquet(path).select(features.columns)
 
 
 def form_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +180,6 @@ def team_form_snapshot(spark: SparkSession, data_dir: str, season: int = 2025) -
 def load_match_log(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every log row, typed, with the first rule it breaks; breaking rows are also written apart."""
     from formline.operators.quality import rule_violation
-    from formline.session import run_dir
 
     checked = rule_violation(_log(spark, data_dir))
     out = checked.select(
@@ -479,7 +483,6 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, out_dir: str):
 
 def build_match_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match log rebuilt from stored pages, written as Parquet by season, rejects beside it."""
-    from formline.session import run_dir
 
     log, _ = ingest_pages(spark, _pages(spark, data_dir), out_dir or run_dir(spark, "build_match_log"))
     return log.select(*_LOG_FROM_PAGES)
@@ -498,21 +501,29 @@ _LOG_FROM_PAGES = [
 ]
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of each predictor per league and season beside those of the season before."""
+    return feat.feature_drift(features_of(spark, data_dir), _log(spark, data_dir))
+
+
+def search_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits per search and seconds per fit of each model family, from the log of model fits."""
+    from formline.operators.search import search_cost
+
+    return search_cost(spark.read.parquet(f"{data_dir}/search_fits.parquet"))
+
+
 # ---------------------------------------------------------------- models
 
 _SEARCHES: dict = {}
 
 
-def _data_key(data_dir: str) -> str:
-    import os
-
-    parts = [os.path.abspath(data_dir)]
+def _data_key(spark: SparkSession, data_dir: str) -> str:
+    """Names the tables' present files, as the store that holds them lists them, so that changed tables are noticed."""
+    parts = [data_dir]
     for name in ("match_log", "team_aliases", "prior_ranks"):
-        try:
-            st = os.stat(os.path.join(data_dir, f"{name}.parquet"))
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(name)
+        files = spark.read.parquet(table_path(data_dir, name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        parts += [str(tuple(r)) for r in files.distinct().orderBy("file_path").collect()]
     return "|".join(parts)
 
 
@@ -523,7 +534,7 @@ def _training_features(spark, data_dir):
     """The feature table, materialized once per session and tables for the model jobs that read it many times."""
     from formline.session import shared_dir
 
-    key = (spark.sparkContext.applicationId, _data_key(data_dir))
+    key = (spark.sparkContext.applicationId, _data_key(spark, data_dir))
     if key not in _FEATURES:
         shared_dir(spark)
         # A checkpoint in the shared folder cuts the long feature lineage that every model job re-plans.
@@ -534,7 +545,7 @@ def _training_features(spark, data_dir):
 def _search(spark, data_dir, family, budget):
     from formline.plans.training import Search, budget_key
 
-    key = (spark.sparkContext.applicationId, budget_key(_data_key(data_dir), family, budget))
+    key = (spark.sparkContext.applicationId, budget_key(_data_key(spark, data_dir), family, budget))
     if key not in _SEARCHES:
         _SEARCHES[key] = Search(_training_features(spark, data_dir), family, budget)
     return _SEARCHES[key]
@@ -552,12 +563,11 @@ def _store(spark):
 def _tune(spark, data_dir, family, budget, out_dir=None):
     """Run (or reuse) a search, write its reports and save the best model in the store."""
     from formline.plans.training import budget_key
-    from formline.session import run_dir
 
     search = _search(spark, data_dir, family, budget)
     if not getattr(search, "saved", None):
         search.write_reports(out_dir or run_dir(spark, f"tune_{family}"))
-        key = budget_key(_data_key(data_dir), family, budget)
+        key = budget_key(_data_key(spark, data_dir), family, budget)
         search.saved = _store(spark).save(search.model, f"tune_{family}", key, {"best": search.best})
     return search
 
@@ -568,18 +578,12 @@ def _shipped_model(spark, data_dir, budget):
 
     from formline.plans.training import budget_key
 
-    path = _store(spark).latest("tune_forest", budget_key(_data_key(data_dir), "forest", budget))
+    path = _store(spark).latest("tune_forest", budget_key(_data_key(spark, data_dir), "forest", budget))
     if path is None:
         path = _tune(spark, data_dir, "forest", budget).saved
     return PipelineModel.load(path)
 
 
-def _quick():
-    from formline.plans.models import QUICK_SEARCH
-
-    return QUICK_SEARCH
-
-
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untuned forest fitted before the cutoff date; home-win probability of every feature row."""
     from formline.plans import models as M
@@ -624,14 +628,13 @@ def holdout_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_report(spark, rep, name):
-    from formline.session import run_dir
 
     rep.write.mode("errorifexists").parquet(run_dir(spark, name))
 
 
 def random_search(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
     """Train and validation accuracy per (candidate, fold) of the randomized forest search."""
-    s = _search(spark, data_dir, "forest", budget or _quick())
+    s = _search(spark, data_dir, "forest", budget or FULL_SEARCH)
     return s.folds.select(
         "candidate", "fold", "n_estimators", "max_depth", "min_samples_split", "min_samples_leaf", "max_features",
         "train_score", "test_score",
@@ -640,12 +643,12 @@ def random_search(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
 
 def best_model_refit(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
     """The search's best candidate refitted on the training part, with its scores; the model is saved."""
-    s = _tune(spark, data_dir, "forest", budget or _quick())
+    s = _tune(spark, data_dir, "forest", budget or FULL_SEARCH)
     return s.best_row()
 
 
 def _tuned_predictions(spark, data_dir, family, budget):
-    return _tune(spark, data_dir, family, budget or _quick()).predictions
+    return _tune(spark, data_dir, family, budget or FULL_SEARCH).predictions
 
 
 def tune_forest(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
@@ -673,7 +676,7 @@ def score_matches(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
     from formline.operators.sampling import stratified_split
     from formline.plans.training import predictions
 
-    model = _shipped_model(spark, data_dir, budget or _quick())
+    model = _shipped_model(spark, data_dir, budget or FULL_SEARCH)
     test = stratified_split(_training_features(spark, data_dir), test=0.2, seed=42).filter(F.col("split") == "test")
     return predictions(model, test)
 
@@ -683,9 +686,8 @@ def model_round_trip(spark: SparkSession, data_dir: str, model_dir: str | None =
     from pyspark.ml import PipelineModel
 
     from formline.plans.models import score
-    from formline.session import run_dir
 
-    model = _shipped_model(spark, data_dir, budget or _quick())
+    model = _tune(spark, data_dir, "forest", budget or FULL_SEARCH).model
     path = model_dir or run_dir(spark, "model_round_trip")
     model.write().save(path)
     again = PipelineModel.load(path)
@@ -700,9 +702,8 @@ def predict_fixtures(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Win / Non-Win answers for each fixture request, or the not-found message; answers are written."""
     from formline.plans.models import assemble
     from formline.plans.serving import answer_requests, lookup_features as lf
-    from formline.session import run_dir
 
-    model = _shipped_model(spark, data_dir, budget or _quick())
+    model = _shipped_model(spark, data_dir, budget or FULL_SEARCH)
     looked = lf(_training_features(spark, data_dir), _requests(spark, data_dir))
     found = looked.filter(F.col("status") == "found")
     scored = model.stages[-1].transform(assemble(found)).select("request_id", "prediction")
@@ -719,7 +720,6 @@ def export_match_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The match log written as Parquet by season and as CSV with a header; the Parquet copy read back."""
     import os
 
-    from formline.session import run_dir
     from formline.sources.schemas import MATCH_LOG
 
     out = out_dir or run_dir(spark, "export_match_log")
@@ -733,7 +733,6 @@ def export_match_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def upsert_match_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The log applied day by day to a stored table keyed by club and match; the final table."""
     from formline.plans.maintenance import upsert_batches
-    from formline.session import run_dir
 
     return upsert_batches(spark, _log(spark, data_dir), root or run_dir(spark, "upsert_match_log")).read()
 
@@ -741,7 +740,6 @@ def upsert_match_log(spark: SparkSession, data_dir: str, root: str | None = None
 def refresh_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A stored feature table refreshed batch by batch; only affected league-seasons are rewritten."""
     from formline.plans.maintenance import refresh_features as rf
-    from formline.session import run_dir
 
     table = rf(spark, _log(spark, data_dir), _aliases(spark, data_dir), _priors(spark, data_dir), root or run_dir(spark, "refresh_features"))
     return table.read().select(
@@ -751,7 +749,6 @@ def refresh_features(spark: SparkSession, data_dir: str, root: str | None = None
 
 
 def _log_from_pages(spark, data_dir, out_dir=None):
-    from formline.session import run_dir
 
     log, _ = ingest_pages(spark, _pages(spark, data_dir), out_dir or run_dir(spark, "log_from_pages"))
     return log
@@ -775,7 +772,6 @@ def _page_features(spark, data_dir, ranks=None):
 
 def features_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole job from stored pages to the feature table, for leagues known only as pages."""
-    from formline.session import run_dir
 
     out = _page_features(spark, data_dir)
     target = out_dir or run_dir(spark, "features_from_pages")
@@ -806,7 +802,6 @@ def stream_match_log_upsert(spark: SparkSession, data_dir: str, root: str | None
     import os
 
     from formline.plans.maintenance import match_log_table
-    from formline.session import run_dir
     from formline.streaming.jobs import read_stream, upsert_stream
 
     root = root or run_dir(spark, "stream_match_log_upsert")
@@ -823,7 +818,6 @@ def stream_model_accuracy(spark: SparkSession, data_dir: str, root: str | None =
 
     from pyspark.sql import types as T
 
-    from formline.session import run_dir
     from formline.sources.versioned import VersionedTable
     from formline.streaming.jobs import read_stream, snapshot_stream
 
@@ -852,7 +846,6 @@ def stream_fixture_lookup(spark: SparkSession, data_dir: str, root: str | None =
     from pyspark.sql import types as T
 
     from formline.plans.features import PREDICTORS
-    from formline.session import run_dir
     from formline.sources.versioned import VersionedTable
     from formline.streaming.jobs import upsert_stream
 
@@ -873,7 +866,6 @@ def stream_request_status_counts(spark: SparkSession, data_dir: str, root: str |
 
     from pyspark.sql import types as T
 
-    from formline.session import run_dir
     from formline.sources.versioned import VersionedTable
     from formline.streaming.jobs import read_stream, snapshot_stream
 
@@ -899,7 +891,6 @@ def _status_stream(spark, data_dir, reqs):
 def stream_team_form(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each club's five-match form kept current in per-club-season state as rows stream in."""
     from formline.functions.calendar import parse_date
-    from formline.session import run_dir
     from formline.streaming.jobs import read_stream, team_form_stream
 
     root = root or run_dir(spark, "stream_team_form")
@@ -914,7 +905,6 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, root: str | None = No
     import os
 
     from formline.plans.ingest import LOG_COLUMNS, PageIngest
-    from formline.session import run_dir
     from formline.sources.schemas import WEB_PAGES
     from formline.sources.versioned import VersionedTable
     from formline.streaming.jobs import read_stream, run_to_end

@@ -69,3 +69,33 @@ SEARCH_OVERFIT_GAP_SQL = f"""
 WITH lb AS ({CV_LEADERBOARD_SQL})
 SELECT run_id, candidate, max_depth, min_samples_leaf, mean_train_score - mean_test_score AS gap FROM lb
 """
+
+
+def search_cost(fits: DataFrame) -> DataFrame:
+    """Finished fits and their seconds per search, for each model family; a fit logged repeatedly counts once."""
+    seconds = (F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))) / 1e6
+    once = fits.dropDuplicates(["fit_id"]).withColumn("seconds", F.when(F.col("finished_at") >= F.col("started_at"), seconds))
+    totals = once.groupBy("family").agg(
+        F.countDistinct("run_id").alias("searches"), F.count("seconds").alias("finished_fits"), F.avg("seconds").alias("seconds_per_fit"), F.sum("seconds").alias("total")
+    )
+    return totals.select(
+        "family",
+        "searches",
+        "finished_fits",
+        (F.col("finished_fits") / F.col("searches")).alias("fits_per_search"),
+        "seconds_per_fit",
+        (F.coalesce("total", F.lit(0.0)) / F.col("searches")).alias("seconds_per_search"),
+    )
+
+
+SEARCH_COST_SQL = """
+WITH fits AS (
+    SELECT DISTINCT fit_id, family, run_id, started_at,
+           CASE WHEN finished_at >= started_at THEN epoch_us(finished_at) - epoch_us(started_at) END / 1e6 AS seconds
+    FROM search_fits
+)
+SELECT family, count(DISTINCT run_id) AS searches, count(seconds) AS finished_fits,
+       count(seconds) / count(DISTINCT run_id) AS fits_per_search, avg(seconds) AS seconds_per_fit,
+       coalesce(sum(seconds), 0) / count(DISTINCT run_id) AS seconds_per_search
+FROM fits GROUP BY family
+"""

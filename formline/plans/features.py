@@ -9,7 +9,6 @@ join brings the partner's streak and rank to the home rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from formline.operators.names import normalize_names
 from formline.operators.pairing import attach_partner, partner_side
 from formline.operators.ranks import earliest_season, last_season_ranks, promoted_matchup
 from formline.operators.windows import rolling_form, unbeaten_streak
+from formline.session import checkpointed
 from formline.sources.schemas import MEASURES
 
 REQUIRED_DIFFS = ["sh", "sot", "gf", "ga", "xg", "xga", "poss"]
@@ -118,10 +118,10 @@ def side_table(log: DataFrame, aliases: DataFrame, prior_ranks: DataFrame, requi
     use instead of alphabetical order among paired clubs.
     """
     # Both sides of the pairing read the same windowed rows: keep them instead of recomputing.
-    form = team_form(log, aliases).persist(StorageLevel.MEMORY_AND_DISK)
+    form = checkpointed(team_form(log, aliases))
     cols = [f"{m}_form" for m in MEASURES]
     paired = attach_partner(form, partner_side(form, cols), how="left", flag="paired", mutual=True)
-    streaked = unbeaten_streak(paired, counted="paired").persist(StorageLevel.MEMORY_AND_DISK)
+    streaked = checkpointed(unbeaten_streak(paired, counted="paired"))
     clubs = streaked.filter("paired").select("league", "season", "team").distinct()
     firsts = earliest_season(log)
     if ranks is None:
@@ -135,7 +135,7 @@ def side_table(log: DataFrame, aliases: DataFrame, prior_ranks: DataFrame, requi
 
 def build_features(log: DataFrame, aliases: DataFrame, prior_ranks: DataFrame, require_prior: bool = True, ranks: DataFrame | None = None) -> DataFrame:
     """One feature row per paired home match whose seven required differences are known."""
-    sides = side_table(log, aliases, prior_ranks, require_prior, ranks).persist(StorageLevel.MEMORY_AND_DISK)
+    sides = checkpointed(side_table(log, aliases, prior_ranks, require_prior, ranks))
     home = sides.filter("paired AND venue = 'Home'")
     partner = partner_side(sides, ["streak", "last_rank"], prefix="p_")
     j = attach_partner(home, partner, mutual=True)
@@ -222,3 +222,17 @@ SELECT * FROM d
 WHERE sh_diff IS NOT NULL AND sot_diff IS NOT NULL AND gf_diff IS NOT NULL AND ga_diff IS NOT NULL
   AND xg_diff IS NOT NULL AND xga_diff IS NOT NULL AND poss_diff IS NOT NULL
 """
+
+
+def feature_drift(features: DataFrame, log: DataFrame) -> DataFrame:
+    """Count, mean and spread of every predictor for each league and season of the log, and for the season before.
+
+    A season whose clubs no longer meet their opponents' spelling has rows with a fallen count.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(p).alias("predictor"), F.col(p).cast("double").alias("value")) for p in PREDICTORS]))
+    long = features.select("league", "season", values.alias("v")).select("league", "season", "v.*")
+    stats = long.groupBy("league", "season", "predictor").agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("spread"))
+    seasons = log.select("league", "season").distinct().withColumn("predictor", F.explode(F.array(*map(F.lit, PREDICTORS))))
+    now = checkpointed(seasons.join(stats, ["league", "season", "predictor"], "left").fillna(0, ["n"]))
+    before = now.select("league", (F.col("season") + 1).alias("season"), "predictor", *[F.col(c).alias(f"prev_{c}") for c in ("n", "mean", "spread")])
+    return now.join(before, ["league", "season", "predictor"], "left")

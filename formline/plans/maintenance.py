@@ -29,17 +29,23 @@ def scrape_batches(log: DataFrame, days: int = BATCH_DAYS) -> DataFrame:
     return log.withColumn("_batch", F.floor(day / days).cast("long"))
 
 
-def batch_ids(log: DataFrame) -> list[int]:
-    """The scrape days present, oldest first (a short list of numbers)."""
-    return [r[0] for r in scrape_batches(log).select("_batch").distinct().orderBy("_batch").collect()]
+def batch_ids(log: DataFrame) -> list[tuple[int, int]]:
+    """The weeks present, oldest first, each with an id of its present rows.
+
+    A week that has got more rows since it was merged has a new id and is merged again,
+    which changes nothing for the rows that were there.
+    """
+    rows = F.sum(F.xxhash64(*log.columns).cast("decimal(38,0)")).alias("rows")
+    weeks = scrape_batches(log).groupBy("_batch").agg(F.count("*").alias("n"), rows)
+    return [tuple(r) for r in weeks.select("_batch", F.xxhash64("_batch", "n", "rows")).orderBy("_batch").collect()]
 
 
 def upsert_batches(spark: SparkSession, log: DataFrame, root: str) -> VersionedTable:
-    """Apply the log day by day, in scrape order, to the stored table; committed days are skipped."""
+    """Apply the log week by week, in scrape order, to the stored table; weeks merged with the same rows are skipped."""
     table = match_log_table(spark, root)
     staged = scrape_batches(log)
-    for b in batch_ids(log):
-        table.merge(staged.filter(F.col("_batch") == b).drop("_batch"), b)
+    for week, b in batch_ids(log):
+        table.merge(staged.filter(F.col("_batch").eqNullSafe(F.lit(week))).drop("_batch"), b)
     return table
 
 
@@ -73,15 +79,14 @@ def refresh_features(spark: SparkSession, log: DataFrame, aliases: DataFrame, pr
     logs = match_log_table(spark, os.path.join(root, "match_log"))
     feats = feature_table(spark, os.path.join(root, "features"))
     staged = scrape_batches(log)
-    for b in batch_ids(log):
+    for week, b in batch_ids(log):
         if feats.committed(b):
             continue
-        batch = staged.filter(F.col("_batch") == b).drop("_batch")
+        batch = staged.filter(F.col("_batch").eqNullSafe(F.lit(week))).drop("_batch")
         logs.merge(batch, b)
         touched = batch.select("league", "season").distinct()
         affected = touched.unionByName(touched.select("league", (F.col("season") + 1).alias("season"))).distinct()
         current = logs.read().join(touched.select("league").distinct(), ["league"], "left_semi")
         fresh = build_features(current, aliases, prior_ranks).join(affected, ["league", "season"], "left_semi")
-        # Affected partitions that now hold no features still get an (empty) new version.
-        feats.replace_partitions(fresh.select(*FEATURE_COLUMNS), b)
+        feats.replace_partitions(fresh.select(*FEATURE_COLUMNS), b, covered=affected)
     return feats

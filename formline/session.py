@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, memory: str = "16g") -> SparkSession:
@@ -47,6 +47,21 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file``, ``folder``, or None where nothing exists; any other fault of the store is an error."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(location):
+        return None
+    return "folder" if store.getFileStatus(location).isDirectory() else "file"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that several readers share the work."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "formline", job, uuid.uuid4().hex)
