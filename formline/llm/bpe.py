@@ -12,6 +12,7 @@ empty text has no tokens. Its special tokens are found in texts first, as the fi
 
 from __future__ import annotations
 
+import functools
 import heapq
 import json
 import os
@@ -33,8 +34,11 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies cut a text into words before merging.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Bytes up to which a word's pairs are searched in a plain list; longer ones use a heap.
+SHORT_WORD = 64
+
 #: Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def byte_letters() -> list[str]:
@@ -50,11 +54,9 @@ class Vocabulary:
         to_byte = {c: b for b, c in enumerate(byte_letters())}
         special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.ids = {bytes(to_byte[c] for c in t): i for t, i in data["model"]["vocab"].items() if t not in special}
+        self.letters = [self.ids[bytes([b])] for b in range(256)]
         self.longest = max(map(len, self.ids))
-        self.merges = {}
-        for rank, pair in enumerate(data["model"]["merges"]):
-            left, right = (bytes(to_byte[c] for c in t) for t in (pair.split(" ") if isinstance(pair, str) else pair))
-            self.merges[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
+        self.pairs = data["model"]["merges"]
         self.special = special
         self.bytes_of = [b""] * (1 + max([*self.ids.values(), *special.values()]))
         for text, i in [*self.ids.items(), *((t.encode(), i) for t, i in special.items())]:
@@ -64,9 +66,31 @@ class Vocabulary:
         self.known_pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
 
+    @functools.cached_property
+    def merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """Rank and result of each pair that merges; decoding does without it."""
+        to_byte = {c: b for b, c in enumerate(byte_letters())}
+        found = {}
+        for rank, pair in enumerate(self.pairs):
+            left, right = (bytes(map(to_byte.__getitem__, t)) for t in (pair.split(" ") if isinstance(pair, str) else pair))
+            found[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
+        return found
+
     def merged(self, word: bytes) -> list[int]:
         """Exact merging: the pair of lowest rank first, leftmost among equals."""
-        ids = [self.ids[word[i : i + 1]] for i in range(len(word))]
+        ids = [self.letters[b] for b in word]
+        if len(ids) <= SHORT_WORD:
+            none = (len(self.pairs), 0)
+            ranks = [self.merges.get(p, none) for p in zip(ids, ids[1:])]
+            while ranks and (best := min(ranks)) != none:
+                i = ranks.index(best)
+                ids[i : i + 2] = [best[1]]
+                del ranks[i]
+                if i < len(ranks):
+                    ranks[i] = self.merges.get((ids[i], ids[i + 1]), none)
+                if i:
+                    ranks[i - 1] = self.merges.get((ids[i - 1], ids[i]), none)
+            return ids
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         waiting = [(self.merges[p][0], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merges]
         heapq.heapify(waiting)
