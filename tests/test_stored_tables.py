@@ -1,10 +1,14 @@
 """Stored tables: late rows, emptied partitions, unreadable indexes, changed inputs and folder streams."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from formline import jobs
+from formline.operators.search import SEARCH_COST_SQL, search_cost
 from formline.plans.maintenance import match_log_table, upsert_batches
+from tests.oracle import duck
 
 
 def test_late_rows_of_a_merged_week_arrive(spark, tiny_dir, tmp_path):
@@ -48,3 +52,24 @@ def test_streams_read_tables_of_several_files(spark, tiny_dir, tmp_path):
     spark.read.parquet(f"{tiny_dir}/match_scores.parquet").repartition(4).write.parquet(str(tmp_path / "match_scores.parquet"))
     streamed = jobs.stream_model_accuracy(spark, str(tmp_path)).collect()
     assert streamed and sorted(map(str, streamed)) == sorted(map(str, jobs.stream_model_accuracy(spark, tiny_dir).collect()))
+
+
+def test_search_cost_counts_repeated_lines_once(spark):
+    at = lambda s: dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s)
+    rows = [(1, 7, "forest", at(0), at(10)), (1, 7, "forest", at(0), at(10)), (2, 7, "forest", at(0), None), (3, 8, "forest", at(5), at(7.5)), (4, 9, "boosted", at(5), at(1))]
+    got = search_cost(spark.createDataFrame(rows, "fit_id long, run_id long, family string, started_at timestamp, finished_at timestamp")).collect()
+    assert sorted(map(tuple, got), key=str) == [("boosted", 1, 0, 0.0, None, 0.0), ("forest", 2, 2, 1.0, 6.25, 6.25)]
+
+
+def test_search_cost_matches_its_sql(spark, tiny_dir):
+    expected = duck(tiny_dir).sql(SEARCH_COST_SQL).fetchall()
+    got = list(map(tuple, jobs.search_cost_report(spark, tiny_dir).collect()))
+    assert sorted(r[:3] for r in got) == sorted(r[:3] for r in expected)
+    assert [x for r in sorted(got) for x in r[3:]] == pytest.approx([x for r in sorted(expected) for x in r[3:]])
+
+
+def test_drift_shows_nine_rows_a_season(spark, tiny_dir):
+    seasons = jobs._log(spark, tiny_dir).select("league", "season").distinct().count()
+    drift = jobs.feature_drift(spark, tiny_dir)
+    assert drift.count() == 9 * seasons
+    assert drift.where("prev_n is null").select("league").distinct().count() >= 1
