@@ -17,6 +17,7 @@ import heapq
 import json
 import os
 import sys
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -51,11 +52,15 @@ def byte_letters() -> list[str]:
 class Vocabulary:
     def __init__(self, source: str):
         data = json.loads(source)
-        to_byte = {c: b for b, c in enumerate(byte_letters())}
+        to_byte = {ord(c): b for b, c in enumerate(byte_letters())}
         special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.ids = {bytes(to_byte[c] for c in t): i for t, i in data["model"]["vocab"].items() if t not in special}
+        self.spelled = data["model"]["vocab"]
+        self.ids = {t.translate(to_byte).encode("latin-1"): i for t, i in self.spelled.items() if t not in special}
         self.letters = [self.ids[bytes([b])] for b in range(256)]
-        self.longest = max(map(len, self.ids))
+        #: Length of the longest token that starts with three given bytes.
+        self.longest: dict[bytes, int] = {}
+        for token in sorted(self.ids, key=len):
+            self.longest[token[:3]] = len(token)
         self.pairs = data["model"]["merges"]
         self.special = special
         self.bytes_of = [b""] * (1 + max([*self.ids.values(), *special.values()]))
@@ -67,51 +72,50 @@ class Vocabulary:
         self.words: dict[str, bytes] = {}
 
     @functools.cached_property
-    def merges(self) -> dict[tuple[int, int], tuple[int, int]]:
-        """Rank and result of each pair that merges; decoding does without it."""
-        to_byte = {c: b for b, c in enumerate(byte_letters())}
+    def merges(self) -> dict[tuple[int, int], int]:
+        """Rank of each pair that merges, with the result in the low 32 bits; decoding does without it."""
         found = {}
         for rank, pair in enumerate(self.pairs):
-            left, right = (bytes(map(to_byte.__getitem__, t)) for t in (pair.split(" ") if isinstance(pair, str) else pair))
-            found[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
+            left, right = pair.split(" ") if isinstance(pair, str) else pair
+            found[self.spelled[left], self.spelled[right]] = rank << 32 | self.spelled[left + right]
         return found
 
     def merged(self, word: bytes) -> list[int]:
         """Exact merging: the pair of lowest rank first, leftmost among equals."""
         ids = [self.letters[b] for b in word]
         if len(ids) <= SHORT_WORD:
-            none = (len(self.pairs), 0)
-            ranks = [self.merges.get(p, none) for p in zip(ids, ids[1:])]
+            rank, none = self.merges.get, len(self.pairs) << 32
+            ranks = [rank(p, none) for p in zip(ids, ids[1:])]
             while ranks and (best := min(ranks)) != none:
                 i = ranks.index(best)
-                ids[i : i + 2] = [best[1]]
+                ids[i : i + 2] = [best & 0xFFFFFFFF]
                 del ranks[i]
                 if i < len(ranks):
-                    ranks[i] = self.merges.get((ids[i], ids[i + 1]), none)
+                    ranks[i] = rank((ids[i], ids[i + 1]), none)
                 if i:
-                    ranks[i - 1] = self.merges.get((ids[i - 1], ids[i]), none)
+                    ranks[i - 1] = rank((ids[i - 1], ids[i]), none)
             return ids
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        waiting = [(self.merges[p][0], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merges]
+        waiting = [(self.merges[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merges]
         heapq.heapify(waiting)
         while waiting:
             _, i, pair = heapq.heappop(waiting)
             j = after[i]
             if j >= len(ids) or (ids[i], ids[j]) != pair:
                 continue
-            ids[i], ids[j], after[i] = self.merges[pair][1], -1, after[j]
+            ids[i], ids[j], after[i] = self.merges[pair] & 0xFFFFFFFF, -1, after[j]
             if after[j] < len(ids):
                 before[after[j]] = i
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b < len(ids) and (ids[a], ids[b]) in self.merges:
-                    heapq.heappush(waiting, (self.merges[ids[a], ids[b]][0], a, (ids[a], ids[b])))
+                    heapq.heappush(waiting, (self.merges[ids[a], ids[b]], a, (ids[a], ids[b])))
         return [i for i in ids if i >= 0]
 
     def speculated(self, word: bytes) -> list[int]:
         """Greedy cut into the longest tokens."""
         found, at = [], 0
         while at < len(word):
-            end = min(len(word), at + self.longest)
+            end = min(len(word), at + self.longest.get(word[at : at + 3], 2))
             while (token := self.ids.get(word[at:end])) is None:
                 end -= 1
             found.append(token)
@@ -132,7 +136,7 @@ class Vocabulary:
         ends = np.cumsum([len(g) + 1 for g in guesses])
         failing = np.logical_or.reduceat(~np.append(good, True), np.concatenate(([0], ends[:-1])))
         for word, text, guess, wrong in zip(words, raw, guesses, failing.tolist()):
-            self.words[word] = np.array(self.merged(text) if wrong else guess, dtype=np.int32).tobytes()
+            self.words[word] = array("i", self.merged(text) if wrong else guess).tobytes()
 
     def compatible(self, code: int) -> bool:
         found = self.known_pairs.get(code)
@@ -149,7 +153,7 @@ class Vocabulary:
             cut.append([(p, None) if p in self.special else (None, self.word.findall(p)) for p in parts])
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        if new := list({w for parts in cut for _, found in parts for w in found or ()} - self.words.keys()):
+        if new := list(set().union(*(found for parts in cut for _, found in parts if found)) - self.words.keys()):
             self.learn(new)
         packed = lambda token: np.int32(self.special[token]).tobytes()
         return [b"".join(packed(s) if s else b"".join(map(self.words.__getitem__, found)) for s, found in parts) for parts in cut]
