@@ -48,18 +48,20 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, max_share: float =
     shared = shared_lines(docs, min_sites, site)
     lines = docs.select("doc_id", F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
     found = lines.join(shared, "line").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_found"))
-    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    joined = packed.join(stored(found, "document-lines"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    split = F.split("text", "\n")
+    # Documents that hold shared lines grow with the corpus, so their list is never broadcast; texts are shuffled once.
+    found = stored(found, "document-lines").hint("merge")
+    joined = docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id").eqNullSafe(F.col("_id")), "left")
+    text = F.col("row.text")
+    split = F.split(text, "\n")
     left = F.when(F.col("_found").isNull(), split).otherwise(
         F.filter(split, lambda x: ~F.coalesce(F.array_contains("_found", line_hash(x)), F.lit(False)))
     )
     held = joined.withColumns({"_n": F.coalesce(F.size(split), F.lit(0)), "_left": left})
     rest = F.array_join("_left", "\n")
-    cut = F.length(rest) >= (1 - max_share) * F.length("text")
+    cut = F.length(rest) >= (1 - max_share) * F.length(text)
     return held.select(
-        F.col("row").withField("text", F.when(cut, rest).otherwise(F.col("text"))).alias("row"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.col("_n")).alias("n_lines"),
+        F.col("row").withField("text", F.when(cut, rest).otherwise(text)).alias("row"),
+        F.when(text.isNull(), 0).otherwise(F.col("_n")).alias("n_lines"),
         F.when(cut, F.col("_n") - F.size("_left")).otherwise(0).alias("n_removed"),
     )
 
