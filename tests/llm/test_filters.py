@@ -128,6 +128,21 @@ def test_lines_shared_by_many_sites_go(spark):
     assert few == 0
 
 
+def test_boilerplate_goes_from_short_pages_and_copied_texts(spark):
+    banner = "Accept all cookies to go on reading"
+    rows = [(i, f"Own line {i}, which is a good deal longer than what all sites share.\n{banner}", f"site{i}") for i in range(12)]
+    rows += [(100 + i, f"Copied first line\n{banner}\nCopied last line", f"site{i}") for i in range(12)]
+    rows += [(200, f"Hello.\n{banner}", "site1"), (201, f"{banner}\n \n{banner}", "site1")]
+    rows += [(300 + i, f"Another line {i}, also longer than what sites share.\nShare this page", f"site{i}") for i in range(11)]
+    rows += [(311, "Bye.\nShare this page", "site11")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_shared_lines(documents(spark, rows), min_sites=12).select("row.*", "n_removed").collect()}
+    assert got[3] == ("Own line 3, which is a good deal longer than what all sites share.", 1)
+    assert got[200] == ("Hello.", 1)
+    assert {got[100 + i] for i in range(12)} == {("Copied first line\nCopied last line", 1)}
+    assert got[311] == ("Bye.", 1) and got[300][1] == 1  # the twelfth site has only a short page
+    assert got[201] == (f"{banner}\n \n{banner}", 0)  # nothing else in it
+
+
 def test_line_dedup_takes_odd_rows(spark):
     docs = odd_documents(spark).withColumn("line", F.lit(1))
     got = remove_shared_lines(docs, min_sites=1, max_share=1.0).select("row.*", "n_removed").collect()
