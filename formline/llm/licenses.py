@@ -6,7 +6,8 @@ template fits whole into some window. MinHash bands of a window retrieve the tem
 hold: with ``BANDS`` bands of one value each, a template of which the window holds three
 quarters is found with a probability above 0.9999. What is found is confirmed by the exact share
 of the template's shingles in the window. Windows without any template shingle resemble no
-template and are left out before they are hashed.
+template and are left out before they are hashed. Some notices differ in a word or two, such as
+those of the GNU licenses; where several of them match the same words, the one with the highest share counts.
 
 Texts that are null or shorter than five words hold nothing. The result has a row for each id and
 template found; rows of the same id count as one document.
@@ -32,6 +33,13 @@ NOTICES = {
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "GPL notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "LGPL notice": "is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    "AGPL notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "CC0-1.0": "waived all copyright and related or neighboring rights to",
+    "CC-BY-4.0": "Licensed under CC BY 4.0",
+    "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
 }
@@ -54,12 +62,36 @@ def bands(window: Column) -> Column:
 
 
 def templates(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
-    """Rows (license, shingles, fit): ``fit`` is the least power of two that is not below the number of shingles."""
+    """Rows (license, words, shingles, rivals, fit) of the notices.
+
+    ``rivals`` has the shingles of each other notice that shares more than half of this one's;
+    ``fit`` is the least power of two that is not below the number of shingles of any of them.
+    """
     rows = F.array(*[F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, v in notices.items()])
     cut = spark.range(1).select(F.inline(rows)).withColumn("words", plain_words(F.col("text")))
     hashed = cut.withColumn("shingles", F.array_distinct(F.array_compact(F.transform("words", lambda x, i: shingle(F.col("words"), x, i)))))
-    fit = F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int")
-    return stored(hashed.select("license", "words", "shingles", fit.alias("fit")), "license-templates")
+    listed = hashed.agg(F.collect_list(F.struct("license", "shingles")).alias("others"))
+    near = lambda x: (x.license != F.col("license")) & (2 * F.size(F.array_intersect(x.shingles, "shingles")) > F.size("shingles"))
+    rivals = F.transform(F.filter("others", near), lambda x: x.shingles)
+    paired = hashed.crossJoin(listed).withColumn("rivals", rivals)
+    longest = F.greatest(F.size("shingles"), F.array_max(F.transform("rivals", F.size)))
+    fit = F.pow(F.lit(2), F.ceil(F.log2(longest))).cast("int")
+    return stored(paired.select("license", "words", "shingles", "rivals", fit.alias("fit")), "license-templates")
+
+
+def outdone(window: Column, shingles: Column, rivals: Column) -> Column:
+    """Whether rivals have higher shares in the window by the same words, one for each time that these words stand there."""
+    share = lambda x: F.size(F.array_intersect(window, x)) / F.size(x)
+
+    def explained(better: Column) -> Column:
+        def by(rival: Column) -> Column:
+            common = F.array_intersect(shingles, rival)
+            places = F.size(F.filter(window, lambda x: F.array_contains(common, x)))
+            return places < (F.size(better) + 0.5) * F.size(F.array_intersect(window, common))
+
+        return F.exists(better, by)
+
+    return once(F.filter(rivals, lambda x: share(x) > share(shingles)), explained)
 
 
 def scan(docs: DataFrame, notices: dict[str, str] | None = None, least: float = 0.75) -> DataFrame:
@@ -83,14 +115,16 @@ def scan(docs: DataFrame, notices: dict[str, str] | None = None, least: float =
     both = F.array_distinct(F.concat(begin, F.transform(begin, lambda b: F.greatest(b - F.col("fit"), F.lit(0)))))
     windows = sized.withColumn("first_word", F.explode(both))
     inside = F.slice("words", F.col("first_word") + 1, 2 * F.col("fit") + SHINGLE - 1)
-    held = once(inside, lambda w: F.array_distinct(F.array_compact(F.transform(w, lambda x, i: shingle(w, x, i)))))
+    held = once(inside, lambda w: F.array_compact(F.transform(w, lambda x, i: shingle(w, x, i))))
     windows = windows.select("doc_id", "fit", "first_word", held.alias("window"))
 
-    listed_bands = known.select("license", "shingles", "fit", F.explode(bands(F.col("shingles"))).alias("band"))
+    listed_bands = known.select("license", "shingles", "rivals", "fit", F.explode(bands(F.col("shingles"))).alias("band"))
     retrieved = windows.withColumn("band", F.explode(bands(F.col("window")))).join(F.broadcast(listed_bands), ["fit", "band"])
     share = F.size(F.array_intersect("window", "shingles")) / F.size("shingles")
     best = F.max_by(F.struct("containment", "first_word", (2 * F.col("fit")).alias("window")), F.struct("containment", -F.col("first_word")))
-    found = retrieved.withColumn("containment", share).where(F.col("containment") >= least).groupBy("doc_id", "license").agg(best.alias("best"))
+    held = retrieved.withColumn("containment", share).where(F.col("containment") >= least)
+    told = held.where(~outdone(F.col("window"), F.col("shingles"), F.col("rivals")))
+    found = told.groupBy("doc_id", "license").agg(best.alias("best"))
     return found.select("doc_id", "license", "best.*")
 
 

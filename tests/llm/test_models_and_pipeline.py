@@ -60,6 +60,24 @@ def test_notice_with_a_changed_word(spark):
     assert row.license == "BSD" and 0.75 <= row.containment < 1
 
 
+def test_notices_of_related_licenses_are_told_apart(spark):
+    terms = "is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by"
+    gpl, lgpl, agpl = (terms.format(f"{x}General Public License") for x in ("", "Lesser ", "Affero "))
+    rows = {
+        1: (f"This program {agpl}", {"AGPL notice"}),
+        2: (f"This library {lgpl}", {"LGPL notice"}),
+        3: (f"This program {lgpl}", {"LGPL notice"}),
+        4: (f"This library {gpl}", {"GPL notice"}),
+        5: (f"This library {gpl} us. This program {agpl} them", {"GPL notice", "AGPL notice"}),
+        6: ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", {"MPL-2.0"}),
+        7: ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", {"CC0-1.0"}),
+    }
+    got = {i: set() for i in rows}
+    for r in scan(documents(spark, [(i, text) for i, (text, _) in rows.items()])).collect():
+        got[r.doc_id].add(r.license)
+    assert got == {i: want for i, (_, want) in rows.items()}
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     docs, labels = labelled(spark, 600)
     copies = docs.where("doc_id = 1").withColumn("doc_id", F.explode(F.array(F.lit(5001), F.lit(5002)).cast("array<long>")))
