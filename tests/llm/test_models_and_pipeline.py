@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -78,6 +79,14 @@ def test_notices_of_related_licenses_are_told_apart(spark):
     assert got == {i: want for i, (_, want) in rows.items()}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rng = random.Random(5)
+    a, b, c, d = (text(rng) for _ in range(4))
+    rows = [(1, a), (7, a), (7, b), (8, c), (8, c), (None, d), (None, d), (9, d), (None, None), (10, "")]
+    kept = corpus_pipeline.drop_near_copies(spark, documents(spark, rows).repartition(3), "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (7, b), (8, c), (9, d), (None, None), (10, "")])
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     docs, labels = labelled(spark, 600)
     copies = docs.where("doc_id = 1").withColumn("doc_id", F.explode(F.array(F.lit(5001), F.lit(5002)).cast("array<long>")))
