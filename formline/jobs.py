@@ -543,11 +543,16 @@ def _training_features(spark, data_dir):
 
 
 def _search(spark, data_dir, family, budget):
+    import os
+
     from formline.plans.training import Search, budget_key
+    from formline.session import shared_dir
 
-    key = (spark.sparkContext.applicationId, budget_key(_data_key(spark, data_dir), family, budget))
+    name = budget_key(_data_key(spark, data_dir), family, budget)
+    key = (spark.sparkContext.applicationId, name)
     if key not in _SEARCHES:
-        _SEARCHES[key] = Search(_training_features(spark, data_dir), family, budget)
+        log_path = os.path.join(shared_dir(spark), "formline", "search_fits")
+        _SEARCHES[key] = Search(_training_features(spark, data_dir), log_path, name, family, budget)
     return _SEARCHES[key]
 
 
