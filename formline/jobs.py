@@ -411,20 +411,26 @@ def first_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.first_link(P.ok_pages(_pages(spark, data_dir)))
 
 
+def _latest_facts(spark, data_dir):
+    """Links and standings of each url's latest good fetch, read from the pages once."""
+    from formline.session import stored
+    from formline.sources.pages import latest_fetches, page_facts
+
+    return latest_fetches(stored(page_facts(_pages(spark, data_dir)), "page_facts"))
+
+
 def label_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season of each standings page, by previous-season hops from each league's newest page."""
     from formline.plans.ingest import label_seasons as ls
-    from formline.sources.pages import latest_fetches
 
-    return ls(latest_fetches(_pages(spark, data_dir))).select("league", "season", "url", "hops")
+    return ls(_latest_facts(spark, data_dir)).select("league", "season", "url", "hops")
 
 
 def standings_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """League-table position of each club per season, from the standings pages."""
     from formline.plans.ingest import label_seasons as ls, standings_positions as sp
-    from formline.sources.pages import latest_fetches
 
-    latest = latest_fetches(_pages(spark, data_dir))
+    latest = _latest_facts(spark, data_dir)
     return sp(ls(latest), latest)
 
 
@@ -444,18 +450,36 @@ def extract_shooting_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.shooting_table(P.shooting_rows(shoot))
 
 
-def join_played(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixture rows matched to shooting rows on all twelve shared columns: played matches only."""
-    from formline.plans.ingest import fixture_shooting_pairs
+def _parsed_pages(spark, data_dir):
+    from formline.plans.ingest import ParsedPages
+
+    return ParsedPages(_pages(spark, data_dir))
 
-    return fixture_shooting_pairs(_pages(spark, data_dir), played_only=True)
+
+def join_played(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fixture rows matched to shooting rows on all twelve shared columns: played matches only.
+
+    Club pages whose tables share other columns are written to ``out_dir`` as a report of layout changes.
+    """
+    from formline.plans.ingest import fixture_shooting_pairs, layout_changes, shared_columns as sc
+
+    parsed = _parsed_pages(spark, data_dir)
+    layout_changes(sc(parsed)).write.mode("errorifexists").parquet(out_dir or run_dir(spark, "layout_changes"))
+    return fixture_shooting_pairs(parsed, played_only=True)
 
 
 def join_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixture rows left-joined to shooting rows on five columns, unplayed fixtures kept."""
     from formline.plans.ingest import fixture_shooting_pairs
 
-    return fixture_shooting_pairs(_pages(spark, data_dir), played_only=False)
+    return fixture_shooting_pairs(_parsed_pages(spark, data_dir), played_only=False)
+
+
+def shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that each club page's fixtures and shooting tables share: the join keys for played matches."""
+    from formline.plans.ingest import shared_columns as sc
+
+    return sc(_parsed_pages(spark, data_dir))
 
 
 def _write_and_read(spark, df, path, partition_by=None):
@@ -473,11 +497,8 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, out_dir: str):
     from formline.plans.ingest import PageIngest
 
     run = PageIngest(pages)
-    try:
-        log = _write_and_read(spark, run.match_log(), os.path.join(out_dir, "match_log"), "season")
-        rejects = _write_and_read(spark, run.rejects(), os.path.join(out_dir, "rejects"))
-    finally:
-        run.unpersist()
+    log = _write_and_read(spark, run.match_log(), os.path.join(out_dir, "match_log"), "season")
+    rejects = _write_and_read(spark, run.rejects(), os.path.join(out_dir, "rejects"))
     return log, rejects
 
 
@@ -791,9 +812,8 @@ def features_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None
 def features_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features from pages with last season's rank taken as the league-table position."""
     from formline.plans.ingest import label_seasons as ls, standings_positions as sp
-    from formline.sources.pages import latest_fetches
 
-    latest = latest_fetches(_pages(spark, data_dir))
+    latest = _latest_facts(spark, data_dir)
     positions = sp(ls(latest), latest).select("league", "season", "team", F.col("position").alias("rank"))
     out = _page_features(spark, data_dir, ranks=positions)
     return out.select("league", "season", "date", "team", "opponent", "last_season_rank", "promoted_matchup", "target")
@@ -931,11 +951,8 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, root: str | None = No
         latest = both.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
         pages.replace_partitions(latest, epoch)
         run = PageIngest(pages.read())
-        try:
-            rejects.replace_partitions(run.rejects(), epoch)
-            log.replace_partitions(run.match_log(), epoch)
-        finally:
-            run.unpersist()
+        rejects.replace_partitions(run.rejects(), epoch)
+        log.replace_partitions(run.match_log(), epoch)
 
     run_to_end(read_stream(spark, data_dir, "web_pages").writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
     return log.read().select(

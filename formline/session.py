@@ -62,6 +62,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet under a fresh folder of the shared folder and read back.
+
+    Several readers share the work and each reads only the columns it needs.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "formline", job, uuid.uuid4().hex)

@@ -76,11 +76,44 @@ def _attr(tag, pattern):
     return F.when(present, F.concat_ws("", *vals))
 
 
+def _tags_with_href(html) -> F.Column:
+    return F.filter(F.regexp_extract_all(html, F.lit(ANCHOR), 0), lambda t: t.rlike(HREF))
+
+
+def is_standings(url="url") -> F.Column:
+    return F.col(url).contains("/en/comps/")
+
+
+def page_facts(pages: DataFrame) -> DataFrame:
+    """One narrow row per good fetch: what later steps need of a page besides its table.
+
+    ``shooting_url`` and ``previous_url`` are the first links of their kind, made
+    absolute; ``clubs`` are the /squads/ links of a standings page's first table,
+    in order. No html is carried on, so nothing that follows shuffles it.
+    """
+    tags = _tags_with_href(F.col("html"))
+    first = lambda test: absolute_url(_attr(F.get(F.filter(tags, test), F.lit(0)), HREF))
+    table = F.regexp_extract("html", FIRST_STATS_TABLE, 1)
+    anchors = F.filter(F.regexp_extract_all(table, F.lit(ANCHOR_WITH_TEXT), 0), lambda a: _attr(a, HREF).contains("/squads/"))
+    club = lambda a: F.struct(absolute_url(_attr(a, HREF)).alias("team_url"), _anchor_text(a).alias("link_text"))
+    return ok_pages(pages).select(
+        "page_id", "url", "fetched_at", "status",
+        F.when(is_club("url"), first(lambda t: _attr(t, HREF).contains("all_comps/shooting/"))).alias("shooting_url"),
+        F.when(is_standings(), first(lambda t: _attr(t, CLASS) == "prev")).alias("previous_url"),
+        F.when(is_standings(), standings_competition(F.col("html"))).alias("league_comp"),
+        F.when(is_standings(), F.transform(anchors, club)).alias("clubs"),
+    )
+
+
+def page_tables(pages: DataFrame) -> DataFrame:
+    """Rows of the fixtures table of every good club page and of the table of every good shooting page."""
+    marker = F.when(is_club("url"), FIXTURES_MARKER).when(is_shooting("url"), SHOOTING_MARKER)
+    return parse_first_table(ok_pages(pages).filter(marker.isNotNull()), marker)
+
+
 def links(pages: DataFrame) -> DataFrame:
     """(page_id, pos, href, css_class): anchors that have an href, in document order, pos from 1."""
-    tags = F.regexp_extract_all(F.col("html"), F.lit(ANCHOR), 0)
-    with_href = F.filter(tags, lambda t: t.rlike(HREF))
-    exploded = pages.select("page_id", F.posexplode(with_href).alias("_p", "_tag"))
+    exploded = pages.select("page_id", F.posexplode(_tags_with_href(F.col("html"))).alias("_p", "_tag"))
     return exploded.select(
         "page_id",
         (F.col("_p") + 1).cast("int").alias("pos"),
@@ -101,6 +134,11 @@ def first_link(pages: DataFrame) -> DataFrame:
     return first.withColumn("url", absolute_url("href"))
 
 
+def _anchor_text(anchor) -> F.Column:
+    inner = F.regexp_extract(anchor, r"(?is)<a\s[^>]*>(.*?)</a>", 1)
+    return F.trim(F.regexp_replace(inner, r"<[^>]*>", ""))
+
+
 def standings_team_links(pages: DataFrame) -> DataFrame:
     """(page_id, pos, href, team, team_url, link_text): /squads/ links of the first stats table, in order."""
     table = F.regexp_extract(F.col("html"), FIRST_STATS_TABLE, 1)
@@ -110,9 +148,7 @@ def standings_team_links(pages: DataFrame) -> DataFrame:
         "page_id",
         "_p",
         _attr(F.col("_a"), HREF).alias("href"),
-        F.trim(F.regexp_replace(F.regexp_extract(F.col("_a"), r"(?is)<a\s[^>]*>(.*?)</a>", 1), r"<[^>]*>", "")).alias(
-            "link_text"
-        ),
+        _anchor_text(F.col("_a")).alias("link_text"),
     ).filter(F.col("href").contains("/squads/"))
     w = Window.partitionBy("page_id").orderBy("_p")
     return staged.select(
@@ -132,20 +168,28 @@ def standings_competition(html) -> F.Column:
 
 def fixtures_rows(pages: DataFrame) -> DataFrame:
     """Parsed fixtures table rows (with the header row 0) of club pages."""
-    return parse_first_table(pages, FIXTURES_MARKER)
+    return parse_first_table(pages, F.lit(FIXTURES_MARKER))
 
 
 def shooting_rows(pages: DataFrame) -> DataFrame:
     """Parsed shooting table rows (with the header row 0) of shooting pages."""
-    return parse_first_table(pages, SHOOTING_MARKER)
+    return parse_first_table(pages, F.lit(SHOOTING_MARKER))
+
+
+def is_club(url: str) -> F.Column:
+    return F.col(url).contains("/en/squads/") & ~F.col(url).contains("/matchlogs/")
+
+
+def is_shooting(url: str) -> F.Column:
+    return F.col(url).contains("all_comps/shooting/")
 
 
 def club_pages(pages: DataFrame) -> DataFrame:
-    return pages.filter(F.col("url").contains("/en/squads/") & ~F.col("url").contains("/matchlogs/"))
+    return pages.filter(is_club("url"))
 
 
 def shooting_pages(pages: DataFrame) -> DataFrame:
-    return pages.filter(F.col("url").contains("all_comps/shooting/"))
+    return pages.filter(is_shooting("url"))
 
 
 def fixtures_table(parsed: DataFrame) -> DataFrame:

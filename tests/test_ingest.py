@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from formline.plans.ingest import PageIngest, fixture_shooting_pairs, label_seasons
+from formline.plans.ingest import PageIngest, ParsedPages, fixture_shooting_pairs, label_seasons, layout_changes, shared_columns
 from formline.sources import pages as P
 from formline.sources.schemas import WEB_PAGES
 
@@ -93,7 +94,7 @@ def test_latest_and_links(pages):
 
 
 def test_seasons_and_team_links(pages):
-    seasons = {(r["season"], r["hops"]) for r in label_seasons(P.latest_fetches(pages)).collect()}
+    seasons = {(r["season"], r["hops"]) for r in label_seasons(P.latest_fetches(P.page_facts(pages))).collect()}
     assert seasons == {(2025, 0), (2024, 1)}
     tl = P.standings_team_links(pages.filter("page_id = 1")).orderBy("pos").collect()
     assert [r["team"] for r in tl] == ["Ay United", "Bee Town", "Cee City"]
@@ -108,9 +109,10 @@ def test_tables(pages):
 
 
 def test_shooting_joins(pages):
-    played = fixture_shooting_pairs(pages, played_only=True).collect()
+    parsed = ParsedPages(pages)
+    played = fixture_shooting_pairs(parsed, played_only=True).collect()
     assert {(r["page_id"], r["row_no"]) for r in played} == {(4, 1), (4, 2)}
-    kept = fixture_shooting_pairs(pages, played_only=False).collect()
+    kept = fixture_shooting_pairs(parsed, played_only=False).collect()
     assert {(r["page_id"], r["row_no"]) for r in kept if r["page_id"] == 4} == {(4, 1), (4, 2), (4, 3)}
 
 
@@ -128,4 +130,30 @@ def test_match_log_and_rejects(pages):
         (2025, "Cee-City-Stats", "no_table"),
         (2024, "Ay-United-Stats", "no_shooting_link"),
     }
-    run.unpersist()
+
+
+def test_changed_pages_get_new_labels_in_the_same_session(spark, pages, tmp_path):
+    """The oldest season's page is gone, and the rest follows at once."""
+    path = str(tmp_path / "pages")
+    pages.write.parquet(path)
+    seasons = lambda: {r["season"] for r in PageIngest(spark.read.parquet(path)).clubs.collect()}
+    assert seasons() == {2025, 2024}
+    pages.filter("page_id <> 2").write.mode("overwrite").parquet(path)
+    assert seasons() == {2025}
+
+
+def test_no_shuffle_carries_html(spark, pages):
+    run = PageIngest(pages)
+    for result in (run.match_log(), run.rejects()):
+        assert "html" not in result._jdf.queryExecution().toString()
+
+
+def test_shared_columns_and_layout_changes(spark, pages):
+    shared = shared_columns(ParsedPages(pages))
+    got = {(r["page_id"], r["column_no"], r["column_name"]) for r in shared.collect()}
+    both = ["Date", "Time", "Comp", "Round", "Day", "Venue", "Result", "GF", "GA", "Opponent", "xG", "Match Report"]
+    assert got == {(4, FIX_HEAD.index(name) + 1, name) for name in both}
+    assert layout_changes(shared).count() == 0
+    # A made-up change of the site: expected goals are called otherwise on the shooting page.
+    changed = pages.withColumn("html", F.when(F.col("page_id") == 5, F.replace("html", F.lit(">xG<"), F.lit(">Attendance<"))).otherwise(F.col("html")))
+    assert [tuple(r) for r in layout_changes(shared_columns(ParsedPages(changed))).collect()] == [(4, ["xG"], ["Attendance"])]
