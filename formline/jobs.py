@@ -29,16 +29,22 @@ def _priors(spark, data_dir):
     return read_table(spark, data_dir, "prior_ranks")
 
 
+FEATURE_RULES = 1
+"""Raised when the rules of the feature table change, so that tables stored under older rules aren't used."""
+
+
 def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.build_features(_log(spark, data_dir), _aliases(spark, data_dir), _priors(spark, data_dir))
+    """The stored feature table of these input files; the first job that needs it builds it."""
+    from formline.sources.derived import derived_table
+
+    build = lambda: feat.build_features(_log(spark, data_dir), _aliases(spark, data_dir), _priors(spark, data_dir))
+    table = derived_table(spark, "features", f"{FEATURE_RULES}|{_data_key(spark, data_dir)}", build, "season")
+    return table.select(*feat.FEATURE_COLUMNS)
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table: one point-in-time row per paired home match, written by season and read back."""
-    features = features_of(spark, data_dir)
-    path = run_dir(spark, "features")
-    features.write.partitionBy("season").parquet(path)
-    return spark.read.schema(features.schema).parquet(path).select(features.columns)
+    """Feature table: one point-in-time row per paired home match, stored by season."""
+    return features_of(spark, data_dir)
 
 
 def form_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +77,22 @@ def unbeaten_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return unbeaten_streak(cur).select("league", "season", "team", parse_date("date").alias("date"), "streak")
 
 
+def previous_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each club was unbeaten in its previous match of the season, beside the current match."""
+    from formline.functions.labels import unbeaten_flag
+    from formline.operators.windows import previous_value as pv
+
+    cur = _current_clubs(spark, data_dir).withColumn("unbeaten", unbeaten_flag("result"))
+    return pv(cur, "unbeaten", "previous_unbeaten").select("league", "season", "team", "date", "unbeaten", "previous_unbeaten")
+
+
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real league positions from match results, for leagues without stored standings pages."""
+    from formline.plans.logbook import league_table as lt
+
+    return lt(_current_clubs(spark, data_dir), _log(spark, data_dir))
+
+
 def _all_clubs(spark, data_dir):
     from formline.operators.names import normalize_names
 
@@ -540,27 +562,10 @@ _SEARCHES: dict = {}
 
 
 def _data_key(spark: SparkSession, data_dir: str) -> str:
-    """Names the tables' present files, as the store that holds them lists them, so that changed tables are noticed."""
-    parts = [data_dir]
-    for name in ("match_log", "team_aliases", "prior_ranks"):
-        files = spark.read.parquet(table_path(data_dir, name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        parts += [str(tuple(r)) for r in files.distinct().orderBy("file_path").collect()]
-    return "|".join(parts)
-
+    """Names the tables' present files, so that changed tables are noticed."""
+    from formline.sources.derived import fingerprint
 
-_FEATURES: dict = {}
-
-
-def _training_features(spark, data_dir):
-    """The feature table, materialized once per session and tables for the model jobs that read it many times."""
-    from formline.session import shared_dir
-
-    key = (spark.sparkContext.applicationId, _data_key(spark, data_dir))
-    if key not in _FEATURES:
-        shared_dir(spark)
-        # A checkpoint in the shared folder cuts the long feature lineage that every model job re-plans.
-        _FEATURES[key] = features_of(spark, data_dir).checkpoint(eager=True)
-    return _FEATURES[key]
+    return fingerprint(spark, [table_path(data_dir, name) for name in ("match_log", "team_aliases", "prior_ranks")])
 
 
 def _search(spark, data_dir, family, budget):
@@ -573,7 +578,7 @@ def _search(spark, data_dir, family, budget):
     key = (spark.sparkContext.applicationId, name)
     if key not in _SEARCHES:
         log_path = os.path.join(shared_dir(spark), "formline", "search_fits")
-        _SEARCHES[key] = Search(_training_features(spark, data_dir), log_path, name, family, budget)
+        _SEARCHES[key] = Search(features_of(spark, data_dir), log_path, name, family, budget)
     return _SEARCHES[key]
 
 
@@ -615,7 +620,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     from formline.plans import models as M
     from formline.plans.training import fit_and_score
 
-    return fit_and_score(_training_features(spark, data_dir), M.forest(M.UNTUNED_FOREST, seed=1))
+    return fit_and_score(features_of(spark, data_dir), M.forest(M.UNTUNED_FOREST, seed=1))
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -623,14 +628,14 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     from formline.plans import models as M
     from formline.plans.training import fit_and_score
 
-    return fit_and_score(_training_features(spark, data_dir), M.boosted(M.DEFAULT_BOOSTED, seed=42))
+    return fit_and_score(features_of(spark, data_dir), M.boosted(M.DEFAULT_BOOSTED, seed=42))
 
 
 def holdout_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untuned forest: trained before the round-19 cutoff, predictions after it."""
     from formline.plans.training import holdout_by_time as h
 
-    pred, rep = h(_training_features(spark, data_dir))
+    pred, rep = h(features_of(spark, data_dir))
     _write_report(spark, rep, "holdout_by_time")
     return pred
 
@@ -639,7 +644,7 @@ def holdout_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untuned forest on a stratified 80 percent; predictions on the rest."""
     from formline.plans.training import holdout_stratified as h
 
-    pred, rep = h(_training_features(spark, data_dir))
+    pred, rep = h(features_of(spark, data_dir))
     _write_report(spark, rep, "holdout_stratified")
     return pred
 
@@ -648,11 +653,21 @@ def holdout_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untuned forest on downsampled, balanced rows; predictions on the balanced test part."""
     from formline.plans.training import holdout_balanced as h
 
-    pred, rep = h(_training_features(spark, data_dir))
+    pred, rep = h(features_of(spark, data_dir))
     _write_report(spark, rep, "holdout_balanced")
     return pred
 
 
+def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's matches predicted by a forest trained only on earlier seasons; a report per season is written."""
+    from formline.plans.training import backtest_report, season_backtest as sb
+    from formline.session import stored
+
+    pred = stored(sb(features_of(spark, data_dir)), "season_backtest")
+    _write_report(spark, backtest_report(pred), "season_backtest_report")
+    return pred
+
+
 def _write_report(spark, rep, name):
 
     rep.write.mode("errorifexists").parquet(run_dir(spark, name))
@@ -703,7 +718,7 @@ def score_matches(spark: SparkSession, data_dir: str, budget=None) -> DataFrame:
     from formline.plans.training import predictions
 
     model = _shipped_model(spark, data_dir, budget or FULL_SEARCH)
-    test = stratified_split(_training_features(spark, data_dir), test=0.2, seed=42).filter(F.col("split") == "test")
+    test = stratified_split(features_of(spark, data_dir), test=0.2, seed=42).filter(F.col("split") == "test")
     return predictions(model, test)
 
 
@@ -717,7 +732,7 @@ def model_round_trip(spark: SparkSession, data_dir: str, model_dir: str | None =
     path = model_dir or run_dir(spark, "model_round_trip")
     model.write().save(path)
     again = PipelineModel.load(path)
-    rows = _training_features(spark, data_dir)
+    rows = features_of(spark, data_dir)
     key = ["league", "season", "date", "team"]
     before = score(model, rows, keep=key).select(*key, F.col("predicted").alias("predicted_before"))
     after = score(again, rows, keep=key).select(*key, F.col("predicted").alias("predicted_after"))
@@ -730,7 +745,7 @@ def predict_fixtures(spark: SparkSession, data_dir: str, out_dir: str | None = N
     from formline.plans.serving import answer_requests, lookup_features as lf
 
     model = _shipped_model(spark, data_dir, budget or FULL_SEARCH)
-    looked = lf(_training_features(spark, data_dir), _requests(spark, data_dir))
+    looked = lf(features_of(spark, data_dir), _requests(spark, data_dir))
     found = looked.filter(F.col("status") == "found")
     scored = model.stages[-1].transform(assemble(found)).select("request_id", "prediction")
     answered = answer_requests(looked.join(scored, ["request_id"], "left"))

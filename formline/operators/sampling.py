@@ -9,11 +9,11 @@ scalar subqueries, which Spark evaluates once and inlines as constants.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formline.operators.ranking import exact_rank, hash_bucket
+from formline.session import stored
 
 KEY = ["league", "season", "date", "team"]
 
@@ -117,7 +117,7 @@ def upsample(df: DataFrame, label: str = "target", seed: int = 42, key=KEY, out:
     """
     maj, n_maj, n_min = class_sizes(df, label)
     # Majority and minority both read the ranked rows; rank once.
-    ranked = hash_rank(df, seed, key, by=[label]).persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = stored(hash_rank(df, seed, key, by=[label]), "ranked_rows")
     majority = ranked.filter(F.col(label) == maj)
     minority = ranked.filter(F.col(label) != maj)
     pick = F.pmod(F.xxhash64(F.lit(int(seed)), F.lit("draw"), F.col("_rank")), n_min) + 1

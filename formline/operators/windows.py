@@ -59,6 +59,20 @@ def unbeaten_streak(
     return staged.withColumn(out, (prev_count - F.coalesce(last_break, F.lit(0))).cast("int")).drop("_part", "_idx")
 
 
+def previous_value(df: DataFrame, value, out: str, club: str = "team", order: str = "date") -> DataFrame:
+    """``value`` of the row just before in the club-season; NULL on the season's first row."""
+    return df.withColumn(out, F.lag(value).over(club_season_window(club, order)))
+
+
+PREVIOUS_VALUE_SQL = f"""
+WITH {CURRENT_CLUBS},
+u AS (SELECT *, coalesce(result IN ('W', 'D'), false) AS unbeaten FROM clubs_current)
+SELECT league, season, team, date, unbeaten,
+    lag(unbeaten) OVER (PARTITION BY league, season, team ORDER BY date) AS previous_unbeaten
+FROM u
+"""
+
+
 def season_rank(clubs: DataFrame, club: str = "team", out: str = "rank") -> DataFrame:
     """1-based position of each club in its league-season in binary name order.
 

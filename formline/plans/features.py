@@ -19,7 +19,7 @@ from formline.operators.names import normalize_names
 from formline.operators.pairing import attach_partner, partner_side
 from formline.operators.ranks import earliest_season, last_season_ranks, promoted_matchup
 from formline.operators.windows import rolling_form, unbeaten_streak
-from formline.session import checkpointed
+from formline.session import checkpointed, stored
 from formline.sources.schemas import MEASURES
 
 REQUIRED_DIFFS = ["sh", "sot", "gf", "ga", "xg", "xga", "poss"]
@@ -43,6 +43,9 @@ PREDICTORS = [
 
 FEATURE_KEY = ["league", "season", "date", "team"]
 
+LOG_COLUMNS_USED = ["league", "season", "team", "opponent", "date", "round", "venue", "result", *MEASURES, "scraped_at"]
+"""What features need of the match log; its other columns are not carried through the joins."""
+
 FEATURE_COLUMNS = [
     "league",
     "round",
@@ -118,10 +121,10 @@ def side_table(log: DataFrame, aliases: DataFrame, prior_ranks: DataFrame, requi
     use instead of alphabetical order among paired clubs.
     """
     # Both sides of the pairing read the same windowed rows: keep them instead of recomputing.
-    form = checkpointed(team_form(log, aliases))
+    form = stored(team_form(log.select(*LOG_COLUMNS_USED), aliases), "club_form")
     cols = [f"{m}_form" for m in MEASURES]
     paired = attach_partner(form, partner_side(form, cols), how="left", flag="paired", mutual=True)
-    streaked = checkpointed(unbeaten_streak(paired, counted="paired"))
+    streaked = stored(unbeaten_streak(paired, counted="paired"), "club_streaks")
     clubs = streaked.filter("paired").select("league", "season", "team").distinct()
     firsts = earliest_season(log)
     if ranks is None:
@@ -135,7 +138,7 @@ def side_table(log: DataFrame, aliases: DataFrame, prior_ranks: DataFrame, requi
 
 def build_features(log: DataFrame, aliases: DataFrame, prior_ranks: DataFrame, require_prior: bool = True, ranks: DataFrame | None = None) -> DataFrame:
     """One feature row per paired home match whose seven required differences are known."""
-    sides = checkpointed(side_table(log, aliases, prior_ranks, require_prior, ranks))
+    sides = side_table(log, aliases, prior_ranks, require_prior, ranks)
     home = sides.filter("paired AND venue = 'Home'")
     partner = partner_side(sides, ["streak", "last_rank"], prefix="p_")
     j = attach_partner(home, partner, mutual=True)

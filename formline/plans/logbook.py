@@ -8,23 +8,72 @@ from pyspark.sql import functions as F
 from formline.functions.calendar import day_code, kickoff_hour, parse_date, round_number
 from formline.functions.labels import unbeaten_flag
 from formline.operators.current import current_rows
-from formline.operators.ranking import exact_rank, prefix_bucket
+from formline.operators.ranking import range_rank
 from formline.sources.sql_fragments import CURRENT_CLUBS, CURRENT_ROWS
 
 
 def order_matches(log: DataFrame) -> DataFrame:
     """Current rows numbered from 0 in (team, season, date, league) order, NULLs last.
 
-    The numbering is a bucketed exact rank on the team name prefix, not a
-    single-partition sort.
+    The rows are numbered in sampled ranges, not in a single-partition sort.
     """
-    cur = current_rows(log)
     order = [F.col(c).asc_nulls_last() for c in ("team", "season", "date", "league")]
-    bucket = F.coalesce(prefix_bucket(F.col("team"), 3), F.lit("￿"))
-    ranked = exact_rank(cur, [], order, bucket, "row_no")
-    return ranked.select(
-        (F.col("row_no") - 1).alias("row_no"), "league", "season", "team", "date", "opponent", "venue", "result"
+    return range_rank(current_rows(log), order, "row_no").select(
+        "row_no", "league", "season", "team", "date", "opponent", "venue", "result"
+    )
+
+
+def league_table(cur: DataFrame, log: DataFrame) -> DataFrame:
+    """Points, goals and position of every club per competition and season, from match results.
+
+    ``cur`` holds current rows with aliased ``team``. Each row tells of both
+    clubs, so a club whose own pages were lost keeps its matches: per club and
+    date its own row counts, else its opponent's. Clubs are the names that
+    occur as an opponent in ``log``.
+    """
+    match = ["league", "comp", "season", "date"]
+    side = lambda club, scored, conceded, own: F.struct(
+        F.col(club).alias("team"), F.lit(own).alias("own"), F.col(scored).alias("scored"), F.col(conceded).alias("conceded")
     )
+    both = F.explode(F.array(side("team", "gf", "ga", True), side("opponent", "ga", "gf", False)))
+    played = cur.dropna(subset=["gf", "ga"]).select(*match, both.alias("side")).select(*match, "side.*")
+    names = log.select("league", "season", F.col("opponent").alias("team")).distinct()
+    best = played.groupBy(*match, "team").agg(F.max(F.struct("own", "scored", "conceded")).alias("m")).join(names, ["league", "season", "team"], "left_semi")
+    won, drawn = F.col("m.scored") > F.col("m.conceded"), F.col("m.scored") == F.col("m.conceded")
+    table = best.groupBy("league", "comp", "season", "team").agg(
+        F.count(F.lit(1)).cast("int").alias("played"),
+        F.sum(F.when(won, 3).when(drawn, 1).otherwise(0)).cast("int").alias("points"),
+        F.sum(F.col("m.scored") - F.col("m.conceded")).alias("goal_difference"),
+        F.sum("m.scored").alias("goals_for"),
+    )
+    # A competition of one season has a few dozen clubs at most.
+    order = [F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"), "team"]
+    return table.withColumn("position", F.row_number().over(Window.partitionBy("league", "comp", "season").orderBy(*order)).cast("int"))
+
+
+LEAGUE_TABLE_SQL = f"""
+WITH {CURRENT_CLUBS},
+names AS (SELECT DISTINCT league, season, opponent AS team FROM match_log),
+sides AS (
+    SELECT league, comp, season, date, team, 1 AS own, gf AS scored, ga AS conceded FROM clubs_current
+    UNION ALL
+    SELECT league, comp, season, date, opponent, 0, ga, gf FROM clubs_current
+),
+best AS (
+    SELECT * FROM sides SEMI JOIN names USING (league, season, team)
+    WHERE NOT isnan(scored) AND NOT isnan(conceded)
+    QUALIFY row_number() OVER (PARTITION BY league, comp, season, date, team ORDER BY own DESC, scored DESC, conceded DESC) = 1
+),
+t AS (
+    SELECT league, comp, season, team, count(*)::INT AS played,
+        sum(CASE WHEN scored > conceded THEN 3 WHEN scored = conceded THEN 1 ELSE 0 END)::INT AS points,
+        sum(scored - conceded) AS goal_difference, sum(scored) AS goals_for
+    FROM best GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY league, comp, season
+    ORDER BY points DESC, goal_difference DESC, goals_for DESC, team)::INT AS position
+FROM t
+"""
 
 
 def parse_calendar(log: DataFrame) -> DataFrame:
