@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,12 @@ WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|
 #: Bytes up to which a word's pairs are searched in a plain list; longer ones use a heap.
 SHORT_WORD = 64
 
-#: Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words, and characters in them, whose tokens a worker remembers before it starts afresh; likewise for pairs of tokens.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_CHARS = 8_000_000
+
+#: Bytes of texts or token ids that a worker handles at once, besides its input: one row at least.
+AT_ONCE = 1 << 20
 
 
 def byte_letters() -> list[str]:
@@ -49,13 +54,30 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-class Vocabulary:
+def to_bytes(spelled: str, letters: dict[int, int] = {ord(c): b for b, c in enumerate(byte_letters())}) -> bytes:
+    return spelled.translate(letters).encode("latin-1")
+
+
+class Decoder:
+    """The bytes of each token id, which is all that decoding needs."""
+
+    def __init__(self, source: str):
+        data = json.loads(source)
+        special = {t["id"]: t["content"].encode() for t in data["added_tokens"]}
+        found = {i: to_bytes(t) for t, i in data["model"]["vocab"].items() if i not in special} | special
+        self.bytes_of = [found.get(i, b"") for i in range(1 + max(found))]
+
+    def decode(self, ids: Iterable[int]) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+
+class Vocabulary(Decoder):
     def __init__(self, source: str):
+        super().__init__(source)
         data = json.loads(source)
-        to_byte = {ord(c): b for b, c in enumerate(byte_letters())}
         special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.spelled = data["model"]["vocab"]
-        self.ids = {t.translate(to_byte).encode("latin-1"): i for t, i in self.spelled.items() if t not in special}
+        self.ids = {self.bytes_of[i]: i for t, i in self.spelled.items() if t not in special}
         self.letters = [self.ids[bytes([b])] for b in range(256)]
         #: Length of the longest token that starts with three given bytes.
         self.longest: dict[bytes, int] = {}
@@ -63,13 +85,11 @@ class Vocabulary:
             self.longest[token[:3]] = len(token)
         self.pairs = data["model"]["merges"]
         self.special = special
-        self.bytes_of = [b""] * (1 + max([*self.ids.values(), *special.values()]))
-        for text, i in [*self.ids.items(), *((t.encode(), i) for t, i in special.items())]:
-            self.bytes_of[i] = text
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.word = regex.compile(WORD)
         self.known_pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
+        self.chars = 0
 
     @functools.cached_property
     def merges(self) -> dict[tuple[int, int], int]:
@@ -151,16 +171,17 @@ class Vocabulary:
         for text in texts:
             parts = self.special_split.split(text or "") if self.special_split else [text or ""]
             cut.append([(p, None) if p in self.special else (None, self.word.findall(p)) for p in parts])
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > REMEMBERED_WORDS or self.chars > REMEMBERED_CHARS:
             self.words.clear()
+            self.chars = 0
+        if len(self.known_pairs) > REMEMBERED_WORDS:
+            self.known_pairs.clear()
         if new := list(set().union(*(found for parts in cut for _, found in parts if found)) - self.words.keys()):
             self.learn(new)
+            self.chars += sum(map(len, new))
         packed = lambda token: np.int32(self.special[token]).tobytes()
         return [b"".join(packed(s) if s else b"".join(map(self.words.__getitem__, found)) for s, found in parts) for parts in cut]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def vocabulary_source(folder: str | None = None) -> str:
     """The vocabulary file's text, from ``folder`` or the folder that TOKENIZER_DIR names."""
@@ -168,11 +189,18 @@ def vocabulary_source(folder: str | None = None) -> str:
         return file.read()
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """Smaller batches, which bound what a worker holds besides its input."""
+def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Smaller batches of about ``AT_ONCE`` bytes in ``column``, which bound what a worker holds besides its input."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        values = batch.column(column)
+        sizes = pc.binary_length(values) if pa.types.is_string(values.type) else pc.multiply(pc.list_value_length(values), 4)
+        ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + AT_ONCE, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def replaced(batch: pa.RecordBatch, column: str, name: str, values: pa.Array) -> pa.RecordBatch:
@@ -181,29 +209,39 @@ def replaced(batch: pa.RecordBatch, column: str, name: str, values: pa.Array) ->
     return pa.RecordBatch.from_arrays([*(c for _, c in kept), values], names=[*(n for n, _ in kept), name])
 
 
-def encode(docs: DataFrame, source: str) -> DataFrame:
-    """``docs`` with ``token_ids`` in place of ``text``."""
+def id_lists(packed: list[bytes]) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+
+
+def encode(docs: DataFrame, source: str, decoded: bool = False) -> DataFrame:
+    """``docs`` with ``token_ids`` in place of ``text``, or with both, where ``text`` is decoded from the ids.
+
+    Decoding in the same step saves workers of its own, each with a vocabulary.
+    """
 
     def run(batches):
         vocabulary = Vocabulary(source)
-        for batch in slices(batches):
+        for batch in slices(batches, "text"):
             packed = vocabulary.encode(batch.column("text").to_pylist())
-            offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
-            yield replaced(batch, "text", "token_ids", ids)
+            found = replaced(batch, "text", "token_ids", id_lists(packed))
+            if decoded:
+                texts = [vocabulary.decode(memoryview(ids).cast("i")) for ids in packed]
+                found = replaced(found, "text", "text", pa.array(texts, pa.string()))
+            yield found
 
     rest = docs.drop("token_ids")
-    schema = rest.drop("text").withColumn("token_ids", F.lit(None).cast("array<int>")).schema
-    return rest.mapInArrow(run, schema)
+    result = rest.drop("text").withColumn("token_ids", F.lit(None).cast("array<int>"))
+    return rest.mapInArrow(run, (result.withColumn("text", F.lit(None).cast("string")) if decoded else result).schema)
 
 
 def decode(tokens: DataFrame, source: str) -> DataFrame:
     """``tokens`` with ``text`` in place of ``token_ids``."""
 
     def run(batches):
-        vocabulary = Vocabulary(source)
-        for batch in slices(batches):
-            texts = [vocabulary.decode(ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else ()) for ids in batch.column("token_ids")]
+        decoder = Decoder(source)
+        for batch in slices(batches, "token_ids"):
+            texts = [decoder.decode(ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else ()) for ids in batch.column("token_ids")]
             yield replaced(batch, "token_ids", "text", pa.array(texts, pa.string()))
 
     rest = tokens.drop("text")
@@ -213,9 +251,6 @@ def decode(tokens: DataFrame, source: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and digest of every document's token ids, and digest of the text decoded from them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    source = vocabulary_source()
-    tokens = encode(docs, source)
+    tokens = encode(docs, vocabulary_source(), decoded=True)
     joined = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    digested = tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"), "token_ids")
-    decoded = decode(digested, source)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

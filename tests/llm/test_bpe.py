@@ -3,6 +3,7 @@ import random
 
 from tokenizers import Tokenizer
 
+from formline.llm import bpe
 from formline.llm.bpe import VOCABULARY_FILE, Vocabulary, decode, encode, vocabulary_source
 from tests.llm.rows import documents, odd_documents
 
@@ -40,3 +41,13 @@ def test_documents_come_back_unchanged(spark):
         assert sorted(back.columns) == sorted(docs.columns)
         key = lambda r: (str(r.doc_id), r.text or "")
         assert sorted(map(key, back.collect())) == sorted(map(key, docs.collect()))
+
+
+def test_decoding_in_the_same_step(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "AT_ONCE", 50)
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 20)
+    docs = odd_documents(spark).unionByName(documents(spark, [(i, f"Größe {i} — naïve text " * (i % 5)) for i in range(100)]))
+    rows = encode(docs, vocabulary_source(), decoded=True).collect()
+    assert sorted(r.text for r in rows) == sorted(r.text or "" for r in docs.collect())
+    for r, want in zip(rows, library().encode_batch([r.text for r in rows], add_special_tokens=False)):
+        assert r.token_ids == want.ids
