@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.llm.boilerplate import remove_shared_lines
-from formline.llm.bpe import decode, encode, vocabulary_source
+from formline.llm.bpe import encode, vocabulary_source
 from formline.llm.mixing import mix
 from formline.llm.near_duplicates import near_duplicates
 from formline.llm.storage import stored
@@ -50,11 +50,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    source = vocabulary_source()
-    tokens = encode(docs.withColumn("digest", F.xxhash64(F.coalesce("text", F.lit("")))), source)
-    decoded = decode(tokens.withColumn("ids", F.col("token_ids")), source)
+    tokens = encode(docs.withColumn("digest", F.xxhash64(F.coalesce("text", F.lit("")))), vocabulary_source(), decoded=True)
     exact = F.xxhash64("text") == F.col("digest")
-    return decoded.select("doc_id", "lang", "source", F.col("ids").alias("token_ids"), F.size("ids").alias("n_tokens"), exact.alias("exact"))
+    return tokens.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), exact.alias("exact"))
 
 
 STAGES = [
