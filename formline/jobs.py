@@ -887,16 +887,17 @@ def stream_fixture_lookup(spark: SparkSession, data_dir: str, root: str | None =
 
     from formline.plans.features import PREDICTORS
     from formline.sources.versioned import VersionedTable
-    from formline.streaming.jobs import upsert_stream
+    from formline.streaming.jobs import append_stream
 
     root = root or run_dir(spark, "stream_fixture_lookup")
     answers = _lookup_stream(spark, data_dir)
     schema = T.StructType(
         [T.StructField("request_id", T.LongType()), T.StructField("status", T.StringType())]
         + [T.StructField(c, T.IntegerType() if c in ("unbeaten_streak_diff", "last_season_rank", "promoted_matchup") else T.DoubleType()) for c in PREDICTORS]
+        + [T.StructField("batch_id", T.LongType())]
     )
-    table = VersionedTable(spark, os.path.join(root, "table"), schema, ["request_id"], None, [])
-    upsert_stream(spark, answers, table, os.path.join(root, "checkpoint"))
+    table = VersionedTable(spark, os.path.join(root, "table"), schema, ["request_id"], None, ["batch_id"])
+    append_stream(answers, table, os.path.join(root, "checkpoint"))
     return table.read().select("request_id", "status", "sot_diff", "gf_diff", "last_season_rank", "promoted_matchup")
 
 

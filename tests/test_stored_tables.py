@@ -4,10 +4,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from formline import jobs
 from formline.operators.search import SEARCH_COST_SQL, search_cost
 from formline.plans.maintenance import match_log_table, upsert_batches
+from formline.sources.versioned import VersionedTable
 from tests.oracle import duck
 
 
@@ -28,6 +30,28 @@ def test_partitions_without_new_rows_are_emptied(spark, tmp_path):
     assert [r.season for r in table.read().collect()] == [2019]
 
 
+def test_merging_leaves_other_partitions_alone(spark, tmp_path):
+    schema = T.StructType([T.StructField("season", T.IntegerType()), T.StructField("team", T.StringType()), T.StructField("points", T.IntegerType())])
+    table = VersionedTable(spark, str(tmp_path / "t"), schema, ["season", "team"], "points", ["season"])
+    table.merge(spark.createDataFrame([(2019, "a", 1), (2020, "a", 1), (2020, "b", 5)], schema), 1)
+    for file in (tmp_path / "t" / "data").glob("*/season=2019/*"):
+        file.write_text("damaged for the test: reading it would fail")
+    table.merge(spark.createDataFrame([(2020, "a", 3), (2020, "b", 4)], schema), 2)
+    assert {tuple(r) for r in table.read(["season=2020"]).collect()} == {(2020, "a", 3), (2020, "b", 5)}
+    assert len(list((tmp_path / "t" / "data").glob("*/season=2019"))) == 1
+    with pytest.raises(Exception):
+        table.read().collect()
+
+
+def test_an_empty_batch_changes_nothing(spark, tmp_path):
+    schema = T.StructType([T.StructField("team", T.StringType())])
+    table = VersionedTable(spark, str(tmp_path / "t"), schema, ["team"], None, [])
+    rows = spark.createDataFrame([("a",)], schema)
+    table.merge(rows, 1)
+    table.merge(rows.limit(0), 2)
+    assert table.read().count() == 1
+
+
 def test_a_damaged_index_is_an_error(spark, tmp_path):
     table = match_log_table(spark, str(tmp_path / "t"))
     assert table.read().count() == 0

@@ -1,6 +1,7 @@
 """Streams and incremental jobs end equal to their batch counterparts, and replays change nothing."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -52,3 +53,19 @@ def test_refresh_equals_full_build(spark, tiny_dir, root):
 def test_stream_page_ingest_equals_batch(spark, tiny_dir, root):
     out = jobs.stream_page_ingest(spark, tiny_dir, root)
     same(out, jobs.build_match_log(spark, tiny_dir, os.path.join(root, "batch")).select(*out.columns))
+
+
+def test_requests_in_several_files_and_a_restart(spark, tiny_dir, root, tmp_path):
+    for name in ("match_log", "team_aliases", "prior_ranks"):
+        shutil.copy(os.path.join(tiny_dir, f"{name}.parquet"), tmp_path)
+    requests = spark.read.parquet(f"{tiny_dir}/fixture_requests.parquet").repartition(6, "request_id").persist()
+    folder = str(tmp_path / "fixture_requests.parquet")
+    answered = {}
+    for late in (False, True):
+        requests.filter(F.pmod("request_id", F.lit(2)) == int(late)).write.mode("append").parquet(folder)
+        out = jobs.stream_fixture_lookup(spark, str(tmp_path), root)
+        same(out, jobs.lookup_features(spark, str(tmp_path)).select(*out.columns))
+        files = set(out.inputFiles())
+        assert set(answered) <= files  # earlier answers stay in the files that they were written to
+        answered = dict.fromkeys(files)
+    assert out.count() == requests.count() and len(answered) > 2
