@@ -18,15 +18,14 @@ from formline.session import stored
 KEY = ["league", "season", "date", "team"]
 
 
-def seeded_hash(seed: int, key) -> Column:
-    """64-bit hash of the seed and the key columns: a repeatable stand-in for a random draw."""
-    return F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in key])
+def hash_rank(df: DataFrame, seed: int, key=KEY, by=(), out: str = "_rank", bits: int = 10, purpose: str | None = None) -> DataFrame:
+    """1-based position of each row in a seeded random order, within groups ``by``.
 
-
-def hash_rank(df: DataFrame, seed: int, key=KEY, by=(), out: str = "_rank", bits: int = 10) -> DataFrame:
-    """1-based position of each row in a seeded random order, within groups ``by``."""
-    h = seeded_hash(seed, key)
-    staged = df.withColumn("_h", h)
+    Orders of different ``purpose`` are independent, also with equal seeds: rows
+    that were drawn by one order are not bunched together in another.
+    """
+    salt = int(seed) if purpose is None else f"{purpose} {seed}"
+    staged = df.withColumn("_h", F.xxhash64(F.lit(salt), *[F.col(k) for k in key]))
     ranked = exact_rank(staged, list(by), [F.col("_h"), *[F.col(k) for k in key]], hash_bucket(F.col("_h"), bits), out)
     return ranked.drop("_h")
 
@@ -37,7 +36,7 @@ def _scalar(df: DataFrame, expr: Column) -> Column:
 
 def shuffle_rows(df: DataFrame, seed: int = 1, key=KEY, out: str = "pos") -> DataFrame:
     """A seeded uniform permutation: ``pos`` 0..n-1."""
-    return hash_rank(df, seed, key, out=out).withColumn(out, F.col(out) - 1)
+    return hash_rank(df, seed, key, out=out, purpose="shuffle").withColumn(out, F.col(out) - 1)
 
 
 def random_split(df: DataFrame, train: float = 0.8, seed: int = 1, key=KEY) -> DataFrame:

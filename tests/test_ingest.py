@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from formline.plans.ingest import PageIngest, ParsedPages, fixture_shooting_pairs, label_seasons, layout_changes, shared_columns
+from formline.plans.ingest import PageIngest, ParsedPages, fixture_shooting_pairs, label_seasons, layout_changes, shared_columns, standings_positions
 from formline.sources import pages as P
 from formline.sources.schemas import WEB_PAGES
 
@@ -157,3 +157,9 @@ def test_shared_columns_and_layout_changes(spark, pages):
     # A made-up change of the site: expected goals are called otherwise on the shooting page.
     changed = pages.withColumn("html", F.when(F.col("page_id") == 5, F.replace("html", F.lit(">xG<"), F.lit(">Attendance<"))).otherwise(F.col("html")))
     assert [tuple(r) for r in layout_changes(shared_columns(ParsedPages(changed))).collect()] == [(4, ["xG"], ["Attendance"])]
+
+
+def test_positions_follow_the_first_standings_table(spark, pages):
+    latest = P.latest_fetches(P.page_facts(pages))
+    got = {(r["league"], r["season"], r["team"]): r["position"] for r in standings_positions(label_seasons(latest), latest).collect()}
+    assert got == {(7, 2025, "Ay United"): 1, (7, 2025, "Bee Town"): 2, (7, 2025, "Cee City"): 3, (7, 2024, "Ay United"): 1}
