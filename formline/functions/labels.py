@@ -25,3 +25,9 @@ def unbeaten_flag(result) -> Column:
 def outcome_text(predicted) -> Column:
     """1 -> 'Win', anything else -> 'Non-Win'."""
     return F.when(as_col(predicted) == 1, "Win").otherwise("Non-Win")
+
+
+def other_side(result) -> Column:
+    """The same result as the other club sees it; what is neither a win nor a loss stays."""
+    result = as_col(result)
+    return F.when(result == "W", "L").when(result == "L", "W").otherwise(result)

@@ -155,6 +155,20 @@ def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return un(_log(spark, data_dir), _aliases(spark, data_dir)).select("league", "name", "side")
 
 
+def propose_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aliases for clubs whose spelling never meets their opponents' rows, found from the fixtures themselves."""
+    from formline.operators.names import propose_aliases as pa
+
+    return pa(_current_clubs(spark, data_dir))
+
+
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo strength of both clubs before each match, carried across seasons."""
+    from formline.plans.ratings import team_ratings as tr
+
+    return tr(_current_clubs(spark, data_dir))
+
+
 def round_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows and played rows per round, to spot incomplete rounds."""
     from formline.operators.codes import round_completeness as rc
@@ -276,6 +290,20 @@ def classification_report_by_model(spark: SparkSession, data_dir: str) -> DataFr
     return classification_report(_scores(spark, data_dir))
 
 
+def settle_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored predictions with the results that reached the match log later."""
+    from formline.plans.stored_scores import settle_predictions as sp
+
+    return sp(_scores(spark, data_dir), _current_clubs(spark, data_dir))
+
+
+def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored models pairwise, on the matches that both predicted."""
+    from formline.plans.stored_scores import compare_models
+
+    return compare_models(settle_predictions(spark, data_dir))
+
+
 def _leaderboard(spark, data_dir):
     from formline.operators.search import cv_results
 
@@ -504,6 +532,13 @@ def shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc(_parsed_pages(spark, data_dir))
 
 
+def crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club and shooting pages that are missing, broken or outdated, with the minute in which to fetch each."""
+    from formline.plans.crawl import crawl_plan as cp
+
+    return cp(_pages(spark, data_dir))
+
+
 def _write_and_read(spark, df, path, partition_by=None):
     w = df.write.mode("errorifexists")
     if partition_by:
@@ -668,6 +703,13 @@ def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred
 
 
+def predictor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much accuracy the untuned forest loses without each of its nine predictors."""
+    from formline.plans.training import predictor_importance as pi
+
+    return pi(features_of(spark, data_dir))
+
+
 def _write_report(spark, rep, name):
 
     rep.write.mode("errorifexists").parquet(run_dir(spark, name))
@@ -803,10 +845,10 @@ def union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.unionByName(rebuilt, allowMissingColumns=True)
 
 
-def _page_features(spark, data_dir, ranks=None):
+def _page_features(spark, data_dir, ranks=None, out_dir=None):
     from formline.sources.schemas import MATCH_LOG
 
-    log = _log_from_pages(spark, data_dir).withColumn("scraped_at", F.lit(None).cast("timestamp_ntz"))
+    log = _log_from_pages(spark, data_dir, out_dir).withColumn("scraped_at", F.lit(None).cast("timestamp_ntz"))
     log = log.select(*MATCH_LOG.fieldNames())
     return feat.build_features(log, _aliases(spark, data_dir), _priors(spark, data_dir), ranks=ranks)
 
@@ -824,6 +866,24 @@ def features_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def forecast_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job from stored pages to forecasts of the fixtures still to be played.
+
+    The match log with its rejects, the feature table, the fitted model and the
+    forecasts are written under ``out_dir``.
+    """
+    import os
+
+    from formline.plans.training import forecast
+
+    out = out_dir or run_dir(spark, "forecast_from_pages")
+    features = _write_and_read(spark, _page_features(spark, data_dir, out_dir=out), os.path.join(out, "features"), "season")
+    model, forecasts = forecast(features)
+    model.write().save(os.path.join(out, "model"))
+    columns = ["league", "season", "date", "team", "opponent", "round", "p_win", "outcome"]
+    return _write_and_read(spark, forecasts.select(*columns), os.path.join(out, "forecasts"))
+
+
 def features_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features from pages with last season's rank taken as the league-table position."""
     from formline.plans.ingest import label_seasons as ls, standings_positions as sp
