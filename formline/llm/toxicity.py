@@ -9,7 +9,8 @@ forms, each counted once per text.
 Labels say only toxic or not, so a toxic document's training grade comes from how many distinct
 telling terms it holds. Training uses a random part of the labelled documents of a size that
 is a parameter; every document is scored, over its whole text. Null or empty texts have no terms
-and get the score of a text without evidence.
+and get the score of a text without evidence. Without labels, or with labels of one class
+only, there is nothing to tell texts apart by: every document then has severity 0 and none is toxic.
 """
 
 from __future__ import annotations
@@ -50,9 +51,9 @@ class SeverityModel:
     regression: LogisticRegressionModel
 
     def thresholds(self) -> list[float]:
-        """What each grade's threshold adds to a text's margin; falls from grade to grade."""
+        """What each grade's threshold adds to a text's margin, in falling order: no grade is likelier than a lower one."""
         weight = dict(zip(self.vectorizer.vocabulary, self.regression.coefficients.toArray()))
-        return [float(weight[mark(g)]) for g in GRADES]
+        return sorted((float(weight[mark(g)]) for g in GRADES), reverse=True)
 
     def score(self, docs: DataFrame, cut: float = 0.5) -> DataFrame:
         """Rows (row, severity, toxic): the expected grade, and whether grade 1 or more is likely."""
@@ -63,27 +64,36 @@ class SeverityModel:
         return scored.select("row", margin.alias("margin")).select("row", sum(reached).alias("severity"), (reached[0] >= cut).alias("toxic"))
 
 
-def telling_terms(labelled: DataFrame, min_gain: float = 8.0, most: int = 20_000) -> list[str]:
-    """Terms much more frequent in toxic than in other documents, by log-likelihood gain; at most ``most``."""
-    n, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
-    share = (toxic or 0) / max(1, n)
-    if not 0 < share < 1:
-        return []
+class NoEvidence:
+    """Stands for a model where no labels tell toxic texts from others."""
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        return docs.select(F.struct("*").alias("row"), F.lit(0.0).alias("severity"), F.lit(False).alias("toxic"))
+
+
+def telling_terms(labelled: DataFrame, min_gain: float = 8.0) -> list[str]:
+    """Terms much more frequent in toxic than in other documents, by log-likelihood gain.
+
+    ``labelled`` is a sample of bounded size, and so is the list.
+    """
+    share = labelled.agg(F.avg("toxic")).first()[0]
     counts = labelled.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("t"))
     gain = F.col("t") * F.ln(F.col("t") / F.col("n") / share)
     told = counts.where((F.col("t") > 4 * share * F.col("n")) | (F.col("t") > 0.8 * F.col("n"))).withColumn("gain", gain).where(F.col("gain") >= min_gain)
-    return [r.term for r in told.orderBy(F.desc("gain"), "term").limit(most).collect()]
+    return [r.term for r in told.orderBy(F.desc("gain"), "term").collect()]
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> SeverityModel:
+def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> SeverityModel | NoEvidence:
     """Fit on about ``max_rows`` labelled documents, chosen by a hash of their id."""
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
     known = stored(known, "toxicity-labels")
     part = min(1.0, max_rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < math.ceil(part * 1_000_000))
     # max_rows bounds the broadcast side.
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", terms(F.col("text")).alias("terms"))
     labelled = stored(labelled, "toxicity-training")
+    if labelled.select("toxic").distinct().count() < 2:
+        return NoEvidence()
     telling = telling_terms(labelled)
     vectorizer = CountVectorizerModel.from_vocabulary([*map(mark, GRADES), *telling], inputCol="terms", outputCol="features")
     vectorizer.setBinary(True)
@@ -94,8 +104,6 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
         F.concat("terms", F.array(F.concat(F.lit("#"), F.col("reached").cast("string")))).alias("terms"), (F.col("grade") >= F.col("reached")).cast("double").alias("label")
     )
     rows = stored(vectorizer.transform(rows).select("features", "label"), "toxicity-rows")
-    if rows.isEmpty():
-        raise ValueError("there are no labelled documents to learn from")
     regression = LogisticRegression(regParam=2e-5, elasticNetParam=0.9, standardization=False, maxIter=100, family="binomial")
     return SeverityModel(vectorizer, regression.fit(rows))
 

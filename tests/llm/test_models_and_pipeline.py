@@ -40,6 +40,21 @@ def test_severity_of_held_out_texts(spark):
     assert model.score(odd.limit(0)).count() == 0
 
 
+def test_without_two_classes_nothing_is_toxic(spark):
+    docs, labels = labelled(spark, 50)
+    for known in (labels.limit(0), labels.where("toxic = 1"), labels.where("toxic = 0")):
+        rows = fit_severity(docs, known).score(docs).collect()
+        assert len(rows) == 50 and not any(r.toxic or r.severity for r in rows)
+    assert fit_severity(docs.limit(0), labels).score(docs.limit(0)).count() == 0
+
+
+def test_pipeline_takes_empty_tables(spark, tmp_path):
+    docs, labels = labelled(spark, 10)
+    docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    labels.limit(0).write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_notices_are_found_wherever_they_stand(spark):
     rng = random.Random(2)
     rows, expected = [], set()
