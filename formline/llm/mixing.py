@@ -8,8 +8,10 @@ draws an exponential key that is smaller the better the document is (Efraimidis-
 and documents are taken in key order until their sizes reach the rest.
 
 Keys are hashes of the id and a seed, so reruns agree. A source is cut into buckets along
-its keys, so even one that holds most documents is never sorted by one task. Null texts have
-size 0; a null source is a source of its own.
+its keys, so even one that holds most documents is never sorted by one task. Repeated rows
+share a key: they are added up before the sort, and where the rest ends among them, a random
+part of them is taken. Null texts have size 0; a null source is a source of its own. An empty
+table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from formline.llm.storage import stored
 from formline.llm.words import words
 from formline.operators.ranking import exact_rank
 
-BUCKETS = 256
+BUCKETS = 4096
 
 
 def quality_weight(text: Column, size: Column) -> Column:
@@ -65,7 +67,7 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), share: float = 1.5, most
 
 
 def mix_plan(docs: DataFrame, **targets) -> DataFrame:
-    """One row per source: size, target, complete epochs, and the last key that the fractional part takes."""
+    """One row per source: size, target, complete epochs, and where the fractional part ends: the last key and the part of its rows."""
     cells = stored(docs.groupBy("source", "mix.bucket").agg(F.sum("mix.size").alias("words")), "mix-cells")
     planned = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), **targets)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
@@ -77,22 +79,26 @@ def mix_plan(docs: DataFrame, **targets) -> DataFrame:
     edge = before.join(planned.alias("p"), same).where("before <= rest and rest < before + words")
     edge = stored(edge.select("c.source", "bucket", "before", "rest"), "mix-edges")
     inside = docs.alias("d").join(edge.alias("e"), F.col("d.source").eqNullSafe(F.col("e.source")) & (F.col("d.mix.bucket") == F.col("e.bucket")))
-    in_order = Window.partitionBy("e.source", "e.bucket").orderBy("mix.key").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("before") + F.sum("mix.size").over(in_order) - F.col("mix.size") / 2
-    taken = inside.select("e.source", "mix.key", (middle <= F.col("rest")).alias("taken")).where("taken")
-    last = taken.groupBy("source").agg(F.max("key").alias("last"))
-    found = edge.alias("e").join(last.alias("l"), F.col("e.source").eqNullSafe(F.col("l.source")), "left").select("e.source", "bucket", "last")
+    alike = inside.groupBy("e.source", "bucket", "before", "rest", "mix.key").agg(F.sum("mix.size").alias("words"), F.count("*").alias("n"))
+    in_order = Window.partitionBy("source", "bucket").orderBy("key")
+    left = F.col("rest") - F.col("before") - (F.sum("words").over(in_order) - F.col("words"))
+    last = alike.withColumn("left", left).where("0 <= left and left < words")
+    # Of equal rows as many are taken as come nearest to the rest; a single row, if half of it fits.
+    part = F.floor(F.col("n") * F.col("left") / F.col("words") + 0.5) / F.col("n")
+    found = last.select("source", "bucket", F.col("key").alias("last"), part.alias("part"))
     plan = planned.alias("p").join(found.alias("f"), F.col("p.source").eqNullSafe(F.col("f.source")), "left")
-    return stored(plan.select("p.source", "source_size", "target", "epochs", "bucket", "last"), "mix-plan")
+    return stored(plan.select("p.source", "source_size", "target", "epochs", "bucket", "last", "part"), "mix-plan")
 
 
 def with_times(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Join the plan to keyed documents as ``plan`` and add ``times``, how often the mix holds each document."""
-    whole = plan.select(F.col("source").alias("_source"), F.struct("source_size", "target", "epochs", "bucket", "last").alias("plan"))
-    joined = docs.join(whole, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    whole = plan.select(F.col("source").alias("_source"), F.struct("source_size", "target", "epochs", "bucket", "last", "part").alias("plan"))
+    draw = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 30)) / (1 << 30)
+    joined = docs.withColumn("_draw", draw).join(whole, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
     mine, edge = F.col("mix.bucket"), F.col("plan.bucket")
-    extra = F.coalesce((mine < edge) | ((mine == edge) & (F.col("mix.key") <= F.col("plan.last"))), F.lit(False))
-    return joined.withColumn("times", (F.col("plan.epochs") + extra.cast("long")).cast("int"))
+    at_last = (F.col("mix.key") == F.col("plan.last")) & (F.col("_draw") < F.col("plan.part"))
+    extra = F.coalesce((mine < edge) | ((mine == edge) & ((F.col("mix.key") < F.col("plan.last")) | at_last)), F.lit(False))
+    return joined.withColumn("times", (F.col("plan.epochs") + extra.cast("long")).cast("int")).drop("_draw")
 
 
 def mix(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:

@@ -51,13 +51,13 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int) -> None:
-    """Write ``docs`` as Parquet under ``path``, a folder for each shard.
+    """Write ``docs`` as Parquet under ``path``, a folder for each shard; a column ``shard`` of theirs is left out.
 
-    Documents meet their shard by id; of rows with the same id each keeps one of the id's shards.
+    Rows meet their shard by a key of their own, so repeated and missing ids are no exception to the limit.
     """
-    shards = assign_shards(docs, max_bytes).groupBy(F.col("doc_id").alias("_id")).agg(F.min("shard").alias("shard"))
-    placed = docs.drop("shard").join(shards, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    rows = stored(docs.drop("shard").select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-rows")
+    shards = assign_shards(rows.select(F.col("key").alias("doc_id"), "row.text"), max_bytes).select(F.col("doc_id").alias("key"), "shard")
+    rows.join(shards, "key").select("row.*", "shard").repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str, max_bytes: int = 32 << 20) -> DataFrame:

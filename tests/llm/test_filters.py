@@ -93,6 +93,14 @@ def test_mix_takes_about_the_target_of_each_source(spark):
     assert sum(first.values()) == sum(r.times for r in got)
 
 
+def test_mix_takes_a_part_of_repeated_rows(spark):
+    rows = [(1, "one two three", "a")] * 1000 + [(2, "four five", "b")] * 10
+    docs = documents(spark, rows).repartition(4)
+    taken = Counter(r.source for r in mix(docs, weights=(1,), share=1.5).collect())
+    assert taken["b"] == 20  # twice its size at most
+    assert abs(3 * taken["a"] - (1.5 * 3020 - 40)) < 150
+
+
 def test_mix_takes_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark).withColumn("mix", F.lit("kept")).withColumn("times", F.lit(7))
     assert mix(docs).columns == docs.columns
@@ -113,7 +121,10 @@ def test_shards_stay_under_their_limit(spark, tmp_path):
         assert members[0].shard_bytes <= 4000 or len(members) == 1
         assert not any(other != shard and other.startswith(shard) for other in held)
     write_shards(docs, str(tmp_path / "shards"), 4000)
-    assert spark.read.parquet(str(tmp_path / "shards")).count() == len(rows)
+    folder = F.regexp_extract("_metadata.file_path", "shard=([01]+)", 1)
+    written = spark.read.parquet(str(tmp_path / "shards")).groupBy(folder).agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size")).collect()
+    assert sum(r.n for r in written) == len(rows)
+    assert all(r.size is None or r.size <= 4000 or r.n == 1 for r in written)
     assert assign_shards(docs.limit(0), 4000).count() == 0
 
 
