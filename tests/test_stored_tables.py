@@ -43,6 +43,20 @@ def test_merging_leaves_other_partitions_alone(spark, tmp_path):
         table.read().collect()
 
 
+def test_a_small_batch_does_not_rewrite_a_large_partition(spark, tmp_path):
+    schema = T.StructType([T.StructField("season", T.IntegerType()), T.StructField("team", T.StringType()), T.StructField("points", T.IntegerType())])
+    table = VersionedTable(spark, str(tmp_path / "t"), schema, ["season", "team"], "points", ["season"])
+    written = lambda: spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "t" / "data")).count()
+    table.merge(spark.range(100).selectExpr("2020 AS season", "string(id) AS team", "1 AS points"), 1)
+    table.merge(spark.createDataFrame([(2020, "7", 3), (2020, "8", 0), (2020, "new", 1)], schema), 2)
+    assert written() == 103
+    points = {r["team"]: r["points"] for r in table.read().collect()}
+    assert len(points) == 101 and (points["7"], points["8"]) == (3, 1)
+    table.merge(spark.range(500).selectExpr("2020 AS season", "string(id) AS team", "2 AS points"), 3)
+    assert written() == 103 + 501 and table.read().count() == 501  # many added rows: merged into one version
+    assert {r["points"] for r in table.read().where("team = '7'").collect()} == {3}
+
+
 def test_an_empty_batch_changes_nothing(spark, tmp_path):
     schema = T.StructType([T.StructField("team", T.StringType())])
     table = VersionedTable(spark, str(tmp_path / "t"), schema, ["team"], None, [])
@@ -74,7 +88,8 @@ def test_features_follow_a_changed_log(spark, tiny_dir, tmp_path):
 
 def test_streams_read_tables_of_several_files(spark, tiny_dir, tmp_path):
     spark.read.parquet(f"{tiny_dir}/match_scores.parquet").repartition(4).write.parquet(str(tmp_path / "match_scores.parquet"))
-    streamed = jobs.stream_model_accuracy(spark, str(tmp_path)).collect()
+    streamed = jobs.stream_model_accuracy(spark, str(tmp_path), str(tmp_path / "run")).collect()
+    assert len(list((tmp_path / "run" / "checkpoint" / "commits").glob("[0-9]*"))) == 1  # small files share a batch
     assert streamed and sorted(map(str, streamed)) == sorted(map(str, jobs.stream_model_accuracy(spark, tiny_dir).collect()))
 
 
