@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from formline.plans.ingest import PageIngest, ParsedPages, fixture_shooting_pairs, label_seasons, layout_changes, shared_columns, standings_positions
+from formline.sources import html_tables
 from formline.sources import pages as P
 from formline.sources.schemas import WEB_PAGES
 
@@ -163,3 +165,11 @@ def test_positions_follow_the_first_standings_table(spark, pages):
     latest = P.latest_fetches(P.page_facts(pages))
     got = {(r["league"], r["season"], r["team"]): r["position"] for r in standings_positions(label_seasons(latest), latest).collect()}
     assert got == {(7, 2025, "Ay United"): 1, (7, 2025, "Bee Town"): 2, (7, 2025, "Cee City"): 3, (7, 2024, "Ay United"): 1}
+
+
+def test_a_worker_unpacks_a_few_pages_at_once():
+    html = club_page(None, A_ROWS)
+    n = 2 * html_tables.PAGES_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "html": [html] * n, "marker": [P.FIXTURES_MARKER] * n})
+    pieces = list(html_tables.parsed_rows([batch]))
+    assert len(pieces) == 3 and sum(p.num_rows for p in pieces) == n * (1 + len(A_ROWS))
