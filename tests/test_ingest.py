@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from formline.plans.ingest import PageIngest, ParsedPages, fixture_shooting_pairs, label_seasons, layout_changes, shared_columns, standings_positions
+from formline.plans.ingest import PageIngest, ParsedPages, fixture_shooting_pairs, label_seasons, layout_changes, season_links, shared_columns, standings_positions
 from formline.sources import html_tables
 from formline.sources import pages as P
 from formline.sources.schemas import WEB_PAGES
@@ -167,6 +167,10 @@ def test_positions_follow_the_first_standings_table(spark, pages):
     assert got == {(7, 2025, "Ay United"): 1, (7, 2025, "Bee Town"): 2, (7, 2025, "Cee City"): 3, (7, 2024, "Ay United"): 1}
 
 
+def test_only_pages_of_a_season_walk_are_kept_for_it(pages):
+    assert {r["page_id"] for r in season_links(P.latest_fetches(P.page_facts(pages))).collect()} == {1, 2}
+
+
 def test_a_worker_unpacks_a_few_pages_at_once():
     html = club_page(None, A_ROWS)
     n = 2 * html_tables.PAGES_AT_ONCE + 1
