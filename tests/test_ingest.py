@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from formline.plans.ingest import PageIngest, ParsedPages, fixture_shooting_pairs, label_seasons, layout_changes, season_links, shared_columns, standings_positions
+from formline.plans.ingest import KeptPages, PageIngest, ParsedPages, fixture_shooting_pairs, label_seasons, layout_changes, season_links, shared_columns, standings_positions
 from formline.sources import html_tables
 from formline.sources import pages as P
 from formline.sources.schemas import WEB_PAGES
@@ -171,6 +171,16 @@ def test_only_pages_of_a_season_walk_are_kept_for_it(pages):
     assert {r["page_id"] for r in season_links(P.latest_fetches(P.page_facts(pages))).collect()} == {1, 2}
 
 
+def test_pages_are_parsed_when_they_arrive(spark, pages, tmp_path):
+    kept = KeptPages(spark, str(tmp_path))
+    kept.add(pages.filter("page_id < 5"), 0)
+    first = set(kept.tables.inputFiles())
+    kept.add(pages.filter("page_id >= 5"), 1)
+    kept.add(pages.filter("page_id >= 5"), 1)
+    assert first < set(kept.tables.inputFiles())
+    assert sorted(map(str, PageIngest(kept).match_log().collect())) == sorted(map(str, PageIngest(pages).match_log().collect()))
+
+
 def test_a_worker_unpacks_a_few_pages_at_once():
     html = club_page(None, A_ROWS)
     n = 2 * html_tables.PAGES_AT_ONCE + 1
