@@ -69,3 +69,19 @@ def test_requests_in_several_files_and_a_restart(spark, tiny_dir, root, tmp_path
         assert set(answered) <= files  # earlier answers stay in the files that they were written to
         answered = dict.fromkeys(files)
     assert out.count() == requests.count() and len(answered) > 2
+
+
+@pytest.mark.parametrize("table, stream, batch", [
+    ("match_scores", jobs.stream_model_accuracy, jobs.accuracy_by_model),
+    ("fixture_requests", jobs.stream_request_status_counts, None),
+])
+def test_counts_add_up_over_batches_without_state(spark, tiny_dir, root, tmp_path, table, stream, batch):
+    for name in ("match_log", "team_aliases", "prior_ranks"):
+        shutil.copy(os.path.join(tiny_dir, f"{name}.parquet"), tmp_path)
+    rows = spark.read.parquet(f"{tiny_dir}/{table}.parquet")
+    for late in (False, True):
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == int(late)
+        rows.filter(part).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+        out = stream(spark, str(tmp_path), root)
+    assert not os.path.exists(os.path.join(root, "checkpoint", "state"))
+    same(out, batch(spark, tiny_dir) if batch else jobs.stream_request_status_counts(spark, tiny_dir))
