@@ -47,6 +47,13 @@ def test_balanced_holdout_draws_both_classes_alike(spark, tiny_dir, features):
     assert sum(r["actual"] == r["predicted"] for r in rows) / len(rows) > 0.5
 
 
+@pytest.mark.parametrize("job", [jobs.holdout_by_time, jobs.holdout_stratified])
+def test_holdout_scores_its_rows_once(spark, tiny_dir, job):
+    """The report and the caller read stored predictions instead of splitting and scoring again."""
+    files = job(spark, tiny_dir).inputFiles()
+    assert files and all("/holdout_predictions/" in f for f in files)
+
+
 def test_boosted_trees_score_every_row(spark, tiny_dir, features):
     rows = jobs.fit_boosted_trees(spark, tiny_dir).collect()
     assert {key(r) for r in rows} == set(features) and len(rows) == len(features)
