@@ -47,7 +47,7 @@ def test_balanced_holdout_draws_both_classes_alike(spark, tiny_dir, features):
     assert sum(r["actual"] == r["predicted"] for r in rows) / len(rows) > 0.5
 
 
-@pytest.mark.parametrize("job", [jobs.holdout_by_time, jobs.holdout_stratified])
+@pytest.mark.parametrize("job", [jobs.holdout_by_time, jobs.holdout_stratified, jobs.holdout_balanced])
 def test_holdout_scores_its_rows_once(spark, tiny_dir, job):
     """The report and the caller read stored predictions instead of splitting and scoring again."""
     files = job(spark, tiny_dir).inputFiles()
