@@ -16,7 +16,7 @@ from formline.plans.training import backtest_report, season_backtest
 
 def test_features_are_stored_once_per_input(spark, tiny_dir, tmp_path, monkeypatch):
     for name in ("match_log", "team_aliases", "prior_ranks"):
-        shutil.copy(os.path.join(tiny_dir, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(tiny_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     builds, build = [], jobs.feat.build_features
     monkeypatch.setattr(jobs.feat, "build_features", lambda *args: builds.append(1) or build(*args))
     before = jobs.build_features(spark, str(tmp_path))
